@@ -17,11 +17,15 @@ from feedlake.functions.folders import folder_day
 from feedlake.functions.text import IP_TYPES, ip_norm, value_norm
 from feedlake.functions.times import delay_seconds, epoch_to_timestamp, parse_date
 from feedlake.operators.versions import BEST, current_versions, merge_partials, version_partials
+from feedlake.plans import sqlparts as _s
 from feedlake.session import read_table
 
 # ---------------------------------------------------------------- current state
 
-_EVENT_ORDER = ["version_ts", "modified_at", "path", "n_attributes", "info"]
+# Version ranking: newest timestamp, later file, greater path, more attributes,
+# greater title, then (for versions that tie on all of those) the greater
+# joined attribute values, so the choice never depends on row order.
+_EVENT_ORDER = ["version_ts", "modified_at", "path", "n_attributes", "info", "attr_key"]
 
 
 def event_rows(events: DataFrame, files: DataFrame) -> DataFrame:
@@ -31,6 +35,7 @@ def event_rows(events: DataFrame, files: DataFrame) -> DataFrame:
         epoch_to_timestamp(F.col("Event.timestamp")).alias("version_ts"),
         F.coalesce(F.size("Event.Attribute"), F.lit(0)).cast("long").alias("n_attributes"),
         F.col("Event.info").alias("info"),
+        F.array_join(F.transform("Event.Attribute", lambda a: F.coalesce(a["value"], F.lit(""))), "|").alias("attr_key"),
         F.col("Event").alias("event"),
         "file_id",
     )
@@ -339,3 +344,109 @@ def event_indicator_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.expr("substring(component, 2)").alias("cluster_id"),
         F.col("component_size").cast("long").alias("cluster_size"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CURRENT_EVENTS_CTE = f"""
+WITH ev AS (
+    SELECT Event.id AS event_id, {_s.epoch_ts('Event.timestamp')} AS version_ts,
+           {_s.utc('f.modified_at')} AS modified_at, f.path, f.feed,
+           coalesce(len(Event.Attribute), 0) AS n_attributes, Event.info AS info,
+           array_to_string(list_transform(Event.Attribute, lambda a: coalesce(a.value, '')), '|') AS attr_key, Event AS event
+    FROM threat_events JOIN landing_files f USING (file_id)
+    WHERE Event.id IS NOT NULL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY version_ts DESC NULLS LAST, modified_at DESC,
+                                 path DESC, n_attributes DESC, info DESC NULLS LAST,
+                                 attr_key DESC NULLS LAST) AS rn,
+           count(*) OVER (PARTITION BY event_id) AS n_rows
+    FROM ev
+), cur AS (SELECT * FROM ranked WHERE rn = 1),
+flat AS (
+    SELECT event_id, version_ts, feed, org_name, x.type AS attr_type, x.category AS category,
+           {_s.value_norm('x.type', 'x.value')} AS value_norm, x.to_ids AS to_ids
+    FROM (SELECT event_id, version_ts, feed, event.Orgc.name AS org_name, unnest(event.Attribute) AS x FROM cur)
+)"""
+
+UPSERT_CURRENT_EVENTS_SQL = CURRENT_EVENTS_CTE + """
+SELECT event_id, version_ts, path, event.Orgc.name AS org_name, info, CAST(n_attributes AS BIGINT) AS n_attributes,
+       CAST(n_rows AS BIGINT) AS n_rows
+FROM cur"""
+
+EVENT_ATTRIBUTES_FLAT_SQL = CURRENT_EVENTS_CTE + """
+SELECT event_id, version_ts, feed, attr_type, category, value_norm, to_ids FROM flat"""
+
+DAILY_EVENT_COUNTS_BY_ORG_SQL = f"""
+SELECT {_s.parse_date('Event.date')} AS day, Event.Orgc.name AS org_name,
+       count(DISTINCT Event.id) AS n_events, count(*) AS n_rows,
+       CAST(sum(coalesce(len(Event.Attribute), 0)) AS BIGINT) AS n_attributes
+FROM threat_events WHERE Event IS NOT NULL GROUP BY ALL"""
+
+ATTRIBUTE_TYPE_DAILY_COUNTS_SQL = f"""
+WITH a AS (SELECT file_id, Event.id AS event_id, unnest(Event.Attribute) AS x FROM threat_events)
+SELECT f.feed, {_s.folder_day('f.path')} AS day, x.type AS attr_type, count(*) AS n_elements,
+       count(DISTINCT {_s.value_norm('x.type', 'x.value')}) AS n_values, count(DISTINCT event_id) AS n_events
+FROM a JOIN landing_files f USING (file_id) GROUP BY ALL"""
+
+INDICATOR_CATALOG_SQL = CURRENT_EVENTS_CTE + """
+SELECT attr_type, value_norm, min(version_ts) AS first_seen, max(version_ts) AS last_seen,
+       count(DISTINCT event_id) AS n_events, count(DISTINCT org_name) AS n_orgs,
+       coalesce(bool_or(to_ids), false) AS to_ids
+FROM flat WHERE value_norm IS NOT NULL GROUP BY ALL"""
+
+INDICATOR_NEW_PER_DAY_ROLLING_SQL = f"""
+WITH a AS (SELECT file_id, unnest(Event.Attribute) AS x FROM threat_events),
+d AS (SELECT x.type AS t, {_s.value_norm('x.type', 'x.value')} AS v, {_s.folder_day('f.path')} AS day
+      FROM a JOIN landing_files f USING (file_id)),
+firsts AS (SELECT t, v, min(day) AS day FROM d WHERE day IS NOT NULL AND v IS NOT NULL GROUP BY t, v),
+n AS (SELECT day, count(*) AS n_new FROM firsts GROUP BY day),
+cal AS (SELECT CAST(range AS DATE) AS day FROM range(DATE '2024-10-01', DATE '2025-01-01', INTERVAL 1 DAY))
+SELECT cal.day, CAST(coalesce(n.n_new, 0) AS BIGINT) AS n_new,
+       CAST(sum(coalesce(n.n_new, 0)) OVER (ORDER BY cal.day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_7d
+FROM cal LEFT JOIN n USING (day)"""
+
+INDICATOR_NOISE_OVERLAP_SQL = CURRENT_EVENTS_CTE + f""",
+ind AS (SELECT value_norm AS ip, count(DISTINCT event_id) AS n_events FROM flat
+        WHERE attr_type IN ('ip-src', 'ip-dst') GROUP BY 1),
+nz AS (SELECT {_s.ip_norm('ip')} AS ip, count(*) AS noise_rows,
+              count(*) FILTER (WHERE classification = 'malicious') AS n_malicious,
+              min({_s.parse_date('last_seen')}) AS first_day, max({_s.parse_date('last_seen')}) AS last_day
+       FROM scanner_noise WHERE junk IS NULL GROUP BY 1)
+SELECT ip, n_events, noise_rows, n_malicious, first_day, last_day FROM ind JOIN nz USING (ip)"""
+
+INDICATOR_BENIGN_OVERLAP_SQL = CURRENT_EVENTS_CTE + f""",
+ind AS (SELECT value_norm AS ip, count(DISTINCT event_id) AS n_events,
+               count(DISTINCT CASE WHEN to_ids THEN event_id END) AS to_ids_events
+        FROM flat WHERE attr_type IN ('ip-src', 'ip-dst') GROUP BY 1),
+b AS (SELECT {_s.ip_norm('ip')} AS ip, list_sort(list_distinct(list(lower(trim(name))))) AS providers
+      FROM benign_services GROUP BY 1)
+SELECT ip, n_events, providers, to_ids_events FROM ind JOIN b USING (ip)"""
+
+BLOCKLIST_EXPORT_SQL = CURRENT_EVENTS_CTE + f""",
+k AS (SELECT *, CASE WHEN attr_type IN ('ip-src', 'ip-dst') THEN 'ip' WHEN attr_type IN ('domain', 'hostname') THEN 'domain'
+                     WHEN attr_type = 'url' THEN 'url' WHEN attr_type IN ('md5', 'sha256') THEN 'hash' END AS kind
+      FROM flat WHERE to_ids AND version_ts >= TIMESTAMP '2024-12-01 00:00:00')
+SELECT kind, value_norm, count(DISTINCT event_id) AS n_events, max(version_ts) AS last_seen
+FROM k
+WHERE kind IS NOT NULL
+  AND NOT (kind = 'ip' AND coalesce(value_norm IN (SELECT {_s.ip_norm('ip')} FROM benign_services WHERE ip IS NOT NULL), false))
+GROUP BY ALL"""
+
+TAG_USAGE_BY_ORG_SQL = CURRENT_EVENTS_CTE + """
+SELECT org_name, lower(trim(tg.name)) AS tag, count(DISTINCT event_id) AS n_events
+FROM (SELECT event_id, event.Orgc.name AS org_name, unnest(event.Tag) AS tg FROM cur)
+WHERE tg.name IS NOT NULL GROUP BY ALL"""
+
+EVENT_PUBLICATION_DELAY_SQL = CURRENT_EVENTS_CTE + f""",
+d AS (SELECT event.Orgc.name AS org_name,
+             {_s.epoch_seconds('event.publish_timestamp')} - {_s.epoch_seconds('event.timestamp')} AS delay
+      FROM cur WHERE trim(event.publish_timestamp) <> '0'),
+r AS (SELECT org_name, delay, row_number() OVER (PARTITION BY org_name ORDER BY delay) AS rk,
+             count(*) OVER (PARTITION BY org_name) AS n
+      FROM d WHERE delay IS NOT NULL)
+SELECT org_name, CAST(max(n) AS BIGINT) AS n_events,
+       min(delay) FILTER (WHERE rk >= ceil(n * 0.5)) AS p50,
+       min(delay) FILTER (WHERE rk >= ceil(n * 0.9)) AS p90,
+       max(delay) AS max_delay
+FROM r GROUP BY org_name"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.folders import folder_day, folder_end, folder_start
+from feedlake.plans import sqlparts as _s
 from feedlake.session import read_table
 from feedlake.sources import manifest
 
@@ -77,16 +78,64 @@ def list_landing_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def select_period_paths(spark: SparkSession, tables_dir: str, root: str, period: str) -> DataFrame:
+def select_period_paths(spark: SparkSession, tables_dir: str, root: str = "scanner_noise", period: str = "2024/11") -> DataFrame:
     """Paths of one period under a root, compared as whole segments."""
     return manifest.select_period(list_landing_paths(spark, tables_dir), root, period).select("path").distinct()
 
 
-def select_catchup_folders(spark: SparkSession, tables_dir: str, root: str, start: str) -> DataFrame:
+def select_catchup_folders(
+    spark: SparkSession, tables_dir: str, root: str = "warning_network", start: str = "2024/11/14"
+) -> DataFrame:
     """Date folders of a root at or after a start day or hour, with their file counts."""
     return manifest.catchup_folders(list_landing_paths(spark, tables_dir), root, start)
 
 
-def filter_file_type_paths(spark: SparkSession, tables_dir: str, file_type: str) -> DataFrame:
+def filter_file_type_paths(spark: SparkSession, tables_dir: str, file_type: str = "json.gz") -> DataFrame:
     """Landing paths ending with ``.`` plus the type, case counting."""
     return manifest.filter_file_type(list_landing_paths(spark, tables_dir), file_type).select("path").distinct()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FILE_ARRIVAL_LAG_SQL = f"""
+SELECT path, feed, folder_start, modified_at, lag_hours FROM (
+    SELECT path, feed, {_s.folder_start('path')} AS folder_start, {_s.utc('modified_at')} AS modified_at,
+           (epoch_us({_s.utc('modified_at')}) - epoch_us({_s.folder_start('path')}
+               + CASE WHEN {_s.is_hour_folder('path')} THEN INTERVAL 1 HOUR ELSE INTERVAL 1 DAY END)) / 3600000000.0 AS lag_hours
+    FROM landing_files
+) WHERE folder_start IS NOT NULL AND lag_hours > 24"""
+
+FEED_DAILY_VOLUME_SQL = f"""
+WITH r AS (
+    SELECT file_id, count(*) AS n FROM (
+        SELECT file_id FROM threat_events UNION ALL SELECT file_id FROM scanner_noise
+        UNION ALL SELECT file_id FROM benign_services UNION ALL SELECT file_id FROM vulnerabilities
+        UNION ALL SELECT file_id FROM stix_objects UNION ALL SELECT file_id FROM advisories) GROUP BY file_id
+)
+SELECT feed, {_s.folder_day('path')} AS day, count(*) AS n_files, count(*) FILTER (WHERE size_bytes = 0) AS n_empty,
+       CAST(sum(size_bytes) AS BIGINT) AS bytes, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS n_records
+FROM landing_files LEFT JOIN r USING (file_id) GROUP BY ALL"""
+
+
+def _duplicates_sql(table: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS n_rows, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (file_id) FROM {table})) AS n_distinct, "
+        f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS n_in_file_repeats"
+    )
+
+
+DUPLICATE_RECORD_REPORT_SQL = "\nUNION ALL\n".join(_duplicates_sql(t) for t in FEED_TABLE_NAMES)
+
+SELECT_PERIOD_SQL = """
+SELECT DISTINCT path FROM landing_files
+WHERE starts_with(path, 'scanner_noise/2024/11/') AND length(path) > length('scanner_noise/2024/11/')"""
+
+SELECT_CATCHUP_SQL = f"""
+SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, {_s.folder_start('path')} AS period, count(*) AS n_files
+FROM landing_files
+WHERE split_part(path, '/', 1) = 'warning_network' AND {_s.folder_start('path')} >= TIMESTAMP '2024-11-14 00:00:00'
+GROUP BY ALL"""
+
+FILTER_FILE_TYPE_SQL = """
+SELECT DISTINCT path FROM landing_files WHERE ends_with(path, '.json.gz')"""

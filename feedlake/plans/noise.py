@@ -15,6 +15,7 @@ from feedlake.functions.folders import folder_day, folder_hour
 from feedlake.functions.text import ip_norm
 from feedlake.functions.times import parse_date
 from feedlake.plans.events import benign_providers
+from feedlake.plans import sqlparts as _s
 from feedlake.session import read_table
 
 
@@ -138,3 +139,63 @@ def noise_distinct_ips_daily_approx(spark: SparkSession, tables_dir: str, rsd: f
     """Estimated distinct addresses per folder day (HyperLogLog++, relative standard deviation ``rsd``)."""
     rows = noise_with_folders(spark, tables_dir).where(F.col("day").isNotNull())
     return rows.groupBy("day").agg(F.approx_count_distinct("ip_norm", rsd).cast("double").alias("est_ips"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_NOISE_FOLDERS = f"""
+WITH n AS (
+    SELECT s.*, {_s.ip_norm('s.ip')} AS ip_norm, {_s.folder_day('f.path')} AS day, {_s.folder_hour('f.path')} AS hour
+    FROM scanner_noise s JOIN landing_files f USING (file_id) WHERE s.junk IS NULL
+)"""
+
+NOISE_TOP_SCANNERS_SQL = _NOISE_FOLDERS + """,
+g AS (SELECT ip_norm AS ip, count(*) AS n_rows, count(DISTINCT hour) AS n_hours FROM n GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, ip ASC NULLS FIRST) AS INTEGER) AS rank, ip, n_rows, n_hours
+FROM g ORDER BY n_rows DESC, ip ASC NULLS FIRST LIMIT 10"""
+
+NOISE_PORT_POPULARITY_SQL = f"""
+WITH s AS (SELECT {_s.ip_norm('ip')} AS ip, classification, unnest(raw_data.scan) AS sc FROM scanner_noise WHERE junk IS NULL)
+SELECT sc.port AS port, sc.protocol AS protocol, count(DISTINCT ip) AS n_ips, count(*) AS n_elements,
+       count(DISTINCT ip) FILTER (WHERE classification = 'malicious') AS n_malicious_ips
+FROM s GROUP BY ALL"""
+
+NOISE_COUNTRY_CLASSIFICATION_SQL = f"""
+SELECT metadata.country_code AS country_code, classification, count(DISTINCT {_s.ip_norm('ip')}) AS n_ips,
+       count(*) AS n_rows, count(*) FILTER (WHERE metadata.tor) AS n_tor_rows
+FROM scanner_noise WHERE junk IS NULL GROUP BY ALL"""
+
+NOISE_TEMPORAL_ACTIVITY_SQL = f"""
+WITH m AS (SELECT {_s.ip_norm('ip')} AS ip, raw_data.temporal_data AS m FROM scanner_noise
+           WHERE junk IS NULL AND regexp_matches(raw_data.temporal_data, '^[01]{{24}}$')),
+h AS (SELECT ip, CAST(g.range AS INTEGER) AS hour FROM m, range(24) g WHERE substr(m, CAST(g.range AS INTEGER) + 1, 1) = '1'),
+x AS (SELECT hour, count(*) AS n_rows, count(DISTINCT ip) AS n_ips FROM h GROUP BY hour)
+SELECT hours.hour, coalesce(x.n_rows, 0) AS n_rows, coalesce(x.n_ips, 0) AS n_ips
+FROM (SELECT CAST(range AS INTEGER) AS hour FROM range(24)) hours LEFT JOIN x USING (hour)"""
+
+NOISE_LATE_RECORDS_SQL = _NOISE_FOLDERS + f"""
+SELECT day, count(*) AS n_rows, count(*) FILTER (WHERE {_s.parse_date('last_seen')} < day - 2) AS n_late,
+       CAST(count(*) FILTER (WHERE {_s.parse_date('last_seen')} < day - 2) AS DOUBLE) / count(*) AS late_share
+FROM n WHERE day IS NOT NULL GROUP BY day"""
+
+NOISE_WEB_PATHS_TOP_SQL = f"""
+WITH p AS (SELECT {_s.ip_norm('ip')} AS ip, unnest(raw_data.web.paths) AS path FROM scanner_noise WHERE junk IS NULL),
+g AS (SELECT path, count(DISTINCT ip) AS n_ips, count(*) AS n_rows FROM p GROUP BY path)
+SELECT CAST(row_number() OVER (ORDER BY n_ips DESC, n_rows DESC, path ASC NULLS FIRST) AS INTEGER) AS rank, path, n_ips, n_rows
+FROM g ORDER BY n_ips DESC, n_rows DESC, path ASC NULLS FIRST LIMIT 20"""
+
+NOISE_IP_SESSIONS_SQL = _NOISE_FOLDERS + """,
+h AS (SELECT ip_norm AS ip, hour, count(*) AS c FROM n WHERE hour IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, CASE WHEN lag(hour) OVER w IS NULL OR hour - lag(hour) OVER w > INTERVAL 2 HOUR THEN 1 ELSE 0 END AS new
+      FROM h WINDOW w AS (PARTITION BY ip ORDER BY hour)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY hour ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT ip, min(hour) AS session_start, max(hour) AS session_end, count(*) AS n_hours, CAST(sum(c) AS BIGINT) AS n_rows
+FROM s GROUP BY ip, sid"""
+
+NOISE_BENIGN_CONFLICTS_SQL = f"""
+WITH nz AS (SELECT {_s.ip_norm('ip')} AS ip, count(*) FILTER (WHERE classification = 'malicious') AS malicious_rows,
+                   count(*) AS scanner_rows
+            FROM scanner_noise WHERE junk IS NULL GROUP BY 1),
+b AS (SELECT {_s.ip_norm('ip')} AS ip, list_sort(list_distinct(list(lower(trim(name))))) AS providers
+      FROM benign_services GROUP BY 1)
+SELECT ip, malicious_rows, scanner_rows, providers FROM nz JOIN b USING (ip) WHERE malicious_rows > 0"""

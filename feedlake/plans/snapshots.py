@@ -34,3 +34,31 @@ def latest_load(spark: SparkSession, tables_dir: str, extra_names: tuple[str, ..
     return latest_per_table(
         log, names, key="table_name", order=("committed_at", "snapshot_id"), keep=("snapshot_id", "committed_at")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SNAPSHOT_DAILY_VOLUME_SQL = """
+SELECT table_name, CAST(committed_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_commits,
+       count(*) FILTER (WHERE operation = 'overwrite') AS n_overwrites,
+       CAST(sum(coalesce(summary.added_records, 0)) AS BIGINT) AS added_records
+FROM snapshot_log GROUP BY ALL"""
+
+SNAPSHOT_CHAIN_DEPTH_SQL = """
+WITH RECURSIVE p AS (
+    SELECT snapshot_id AS id, parent_id AS parent FROM snapshot_log
+    WHERE parent_id IN (SELECT snapshot_id FROM snapshot_log)
+), walk(id, anc, depth) AS (
+    SELECT snapshot_id, snapshot_id, 0 FROM snapshot_log
+    UNION ALL
+    SELECT w.id, p.parent, w.depth + 1 FROM walk w JOIN p ON p.id = w.anc
+)
+SELECT id AS snapshot_id, CAST(max(depth) AS BIGINT) AS depth, arg_max(anc, depth) AS root_id FROM walk GROUP BY id"""
+
+LATEST_LOAD_SQL = """
+WITH names AS (SELECT DISTINCT table_name FROM snapshot_log UNION SELECT 'intel.missing'),
+r AS (SELECT table_name, snapshot_id, committed_at,
+             row_number() OVER (PARTITION BY table_name ORDER BY committed_at DESC, snapshot_id DESC) AS rn
+      FROM snapshot_log)
+SELECT n.table_name, r.snapshot_id, r.committed_at AT TIME ZONE 'UTC' AS committed_at
+FROM names n LEFT JOIN r ON r.table_name = n.table_name AND r.rn = 1"""

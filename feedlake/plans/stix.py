@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.times import parse_timestamp
 from feedlake.operators.versions import BEST, latest_by_key
+from feedlake.plans import sqlparts as _s
 from feedlake.session import read_table
 
 # One comparison of a STIX pattern: [object-type:property = 'value'].
@@ -105,3 +106,36 @@ def stix_object_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     labels = with_component_size(connected_components(nodes, edges))
     return labels.select("id", F.col("component").alias("cluster_id"), F.col("component_size").cast("long").alias("cluster_size"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LATEST_OBJECTS_CTE = f"""
+WITH o AS (
+    SELECT s.*, {_s.parse_ts_utc('s.modified')} AS modified_ts, {_s.utc('f.modified_at')} AS fm, f.path
+    FROM stix_objects s JOIN landing_files f USING (file_id)
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_ts DESC NULLS LAST, fm DESC, path DESC, name DESC NULLS LAST) AS rn,
+           count(*) OVER (PARTITION BY id) AS n_versions
+    FROM o
+), latest AS (SELECT * FROM r WHERE rn = 1)"""
+
+STIX_LATEST_OBJECTS_SQL = LATEST_OBJECTS_CTE + """
+SELECT id, type, modified_ts, name, bundle_id, CAST(n_versions AS BIGINT) AS n_versions FROM latest"""
+
+STIX_INDICATOR_OBSERVABLES_SQL = """
+WITH p AS (
+    SELECT id,
+           unnest(regexp_extract_all(pattern, '\\[([A-Za-z0-9_-]+):([^\\]]+?)\\s*=\\s*''((?:[^''\\\\]|\\\\.)*)''\\s*\\]', 1)) AS object_type,
+           unnest(regexp_extract_all(pattern, '\\[([A-Za-z0-9_-]+):([^\\]]+?)\\s*=\\s*''((?:[^''\\\\]|\\\\.)*)''\\s*\\]', 2)) AS property,
+           unnest(regexp_extract_all(pattern, '\\[([A-Za-z0-9_-]+):([^\\]]+?)\\s*=\\s*''((?:[^''\\\\]|\\\\.)*)''\\s*\\]', 3)) AS value
+    FROM stix_objects WHERE type = 'indicator' AND pattern IS NOT NULL
+)
+SELECT DISTINCT id, object_type, property, value FROM p"""
+
+STIX_RELATIONSHIP_EDGES_SQL = LATEST_OBJECTS_CTE + """
+SELECT r.id, r.relationship_type, r.source_ref, r.target_ref,
+       split_part(r.source_ref, '--', 1) AS source_type, split_part(r.target_ref, '--', 1) AS target_type,
+       s.name AS source_name, t.name AS target_name, (s.id IS NULL OR t.id IS NULL) AS dangling
+FROM latest r LEFT JOIN latest s ON s.id = r.source_ref LEFT JOIN latest t ON t.id = r.target_ref
+WHERE r.type = 'relationship'"""

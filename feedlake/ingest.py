@@ -42,6 +42,7 @@ class FeedSpec:
     row_tag: str | None = None
     multiline: bool = False
     rule: str | None = None
+    drop_damaged: bool = False
 
 
 @dataclass(frozen=True)
@@ -113,7 +114,9 @@ def build_batch(spark: SparkSession, spec: FeedSpec, uris: list[str], load_time:
     base_types = {t[:-3] if t.endswith(".gz") else t for t in spec.file_types}
     if len(base_types) != 1:
         raise ValueError(f"one load reads one format, got {sorted(base_types)}")
-    df = read_files(spark, uris, spec.file_types[0], row_tag=spec.row_tag, multiline=spec.multiline)
+    df = read_files(
+        spark, uris, spec.file_types[0], row_tag=spec.row_tag, multiline=spec.multiline, drop_damaged=spec.drop_damaged
+    )
     df = df.withColumn(spec.stamp_column, stamp_column(load_time, spec.stamp_grain))
     return apply_feed_rule(df, spec.rule, spec.stamp_column)
 
@@ -154,3 +157,29 @@ def ingest(
         table.register()
     status = "created" if not existed else ("overwritten" if spec.mode == "overwrite" else "appended")
     return LoadResult(spec.table, status, len(uris), record.n_rows, record.load_id, tuple(uris))
+
+
+ARGUMENT_COLUMNS = ("case_id", "file_types", "row_tag", "stamp_grain", "mode", "period", "catchup")
+
+
+def argument_report(cases: DataFrame) -> DataFrame:
+    """Check many argument sets at once: ``case_id, accepted, reason``.
+
+    ``cases`` has the columns of :data:`ARGUMENT_COLUMNS` (``file_types`` an
+    array of text). The same checks :func:`ingest` runs before listing any
+    file are applied to each row, in Arrow batches.
+    """
+
+    def check(batches):
+        import pandas as pd
+
+        for b in batches:
+            reasons = [
+                argument_problem(tuple(t) if t is not None else (), tag, grain, mode, period, bool(cu))
+                for t, tag, grain, mode, period, cu in zip(
+                    b["file_types"], b["row_tag"], b["stamp_grain"], b["mode"], b["period"], b["catchup"]
+                )
+            ]
+            yield pd.DataFrame({"case_id": b["case_id"], "accepted": [r is None for r in reasons], "reason": reasons})
+
+    return cases.select(*ARGUMENT_COLUMNS).mapInPandas(check, "case_id string, accepted boolean, reason string")

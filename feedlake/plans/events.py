@@ -450,3 +450,27 @@ SELECT org_name, CAST(max(n) AS BIGINT) AS n_events,
        min(delay) FILTER (WHERE rk >= ceil(n * 0.9)) AS p90,
        max(delay) AS max_delay
 FROM r GROUP BY org_name"""
+
+
+def attribute_heavy_hitters(events: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Attribute values making up at least ``min_share`` of all delivered non-null attribute elements.
+
+    Counts are combined map-side per value before the shuffle, so a value
+    that dominates the feed is one partial count per task. The total is one
+    scalar. Shares are exact, well within the error such a report allows.
+    """
+    values = events.select(F.explode("Event.Attribute").alias("a")).select(
+        value_norm(F.col("a.type"), F.col("a.value")).alias("value_norm")
+    ).where(F.col("value_norm").isNotNull())
+    counts = values.groupBy("value_norm").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    if total == 0:
+        return counts.select("value_norm", F.lit(None).cast("double").alias("est_share")).limit(0)
+    return counts.where(F.col("n") >= F.lit(min_share * total)).select(
+        "value_norm", (F.col("n") / F.lit(float(total))).alias("est_share")
+    )
+
+
+def attribute_heavy_hitters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute values that make up at least one percent of all delivered attribute elements."""
+    return attribute_heavy_hitters(read_table(spark, tables_dir, "threat_events"))

@@ -98,6 +98,10 @@ class FeedTable:
             self._history_cache = self.history().orderBy("load_id").collect()
         return self._history_cache
 
+    def refresh(self) -> None:
+        """Forget the cached history, so the next call re-reads what other writers committed."""
+        self._history_cache = None
+
     def exists(self) -> bool:
         return bool(self._history_rows())
 
@@ -184,7 +188,7 @@ class FeedTable:
         )
         row = self.spark.createDataFrame([tuple(record.__dict__.values())], HISTORY_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.history_location)
-        self._history_cache = None
+        self.refresh()
         return record
 
     # ----------------------------------------------------------------- catalog

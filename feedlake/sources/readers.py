@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 # File types a load may name, each optionally followed by ".gz".
@@ -64,27 +65,44 @@ def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for uri in batch["uri"]:
             filesystem, path = fs.FileSystem.from_uri(uri)
-            with filesystem.open_input_stream(path) as raw:
+            with filesystem.open_input_stream(path, compression=None) as raw:
                 stream = gzip.GzipFile(fileobj=raw) if uri.endswith(".gz") else raw
                 text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
                 chunk = []
                 for line in text:
                     chunk.append(line.rstrip("\r\n"))
                     if len(chunk) >= 10000:
-                        yield pd.DataFrame({"value": chunk})
+                        yield pd.DataFrame({"uri": uri, "value": chunk})
                         chunk = []
                 if chunk:
-                    yield pd.DataFrame({"value": chunk})
+                    yield pd.DataFrame({"uri": uri, "value": chunk})
 
 
 def read_text_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """Lines of files, including names Spark's file index hides (``_tmp-x``)."""
+    """Lines of files as ``uri, value``, including names Spark's file index hides (``_tmp-x``).
+
+    Each task streams its files in bounded chunks; gzip is decompressed on the fly.
+    """
     files = spark.createDataFrame([(u,) for u in uris], "uri string")
     files = files.repartition(max(1, min(len(uris), spark.sparkContext.defaultParallelism)))
-    return files.mapInPandas(_read_lines, "value string")
+    return files.mapInPandas(_read_lines, "uri string, value string")
 
 
-def read_json_lines(spark: SparkSession, uris: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
+def damaged_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """Lines of JSON-lines files that are not one complete JSON object, as ``uri, line``.
+
+    Blank lines are not records and are not reported. Repeated damaged lines
+    are kept.
+    """
+    lines = read_text_lines(spark, uris).where(F.trim("value") != "")
+    parsed = F.try_parse_json("value")
+    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    return lines.where(~is_object).select("uri", F.col("value").alias("line"))
+
+
+def read_json_lines(
+    spark: SparkSession, uris: Sequence[str], schema: StructType | str | None = None, drop_damaged: bool = False
+) -> DataFrame:
     """JSON lines: one row per non-blank line, schema inferred across all files.
 
     Keys come out in alphabetical order; whole numbers are bigint; text is a
@@ -100,6 +118,8 @@ def read_json_lines(spark: SparkSession, uris: Sequence[str], schema: StructType
     )
     if schema is not None:
         reader = reader.schema(schema)
+    if drop_damaged:
+        reader = reader.option("mode", "DROPMALFORMED")
     hidden = [u for u in uris if _hidden(u)]
     if not hidden:
         df = reader.json(list(uris))
@@ -160,12 +180,12 @@ def read_avro(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     except Exception as err:  # the short name needs the spark-avro package registered
         if "avro" not in str(err).lower():
             raise
-        return spark.read.format(_AVRO_CLASS).load(list(uris))
+        return spark.read.format(_AVRO_CLASS).option("recursiveFileLookup", True).load(list(uris))
 
 
 def read_parquet(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """Parquet files with their embedded schema; nothing is cast or merged."""
-    return spark.read.parquet(*uris)
+    """Parquet files with their embedded schema; nothing is cast or merged, no folder becomes a column."""
+    return spark.read.option("recursiveFileLookup", True).parquet(*uris)
 
 
 def read_files(
@@ -176,6 +196,7 @@ def read_files(
     row_tag: str | None = None,
     multiline: bool = False,
     schema: StructType | str | None = None,
+    drop_damaged: bool = False,
 ) -> DataFrame:
     """Read ``uris`` with the reader ``file_type`` names; all files become one DataFrame."""
     fmt = base_format(file_type)
@@ -191,4 +212,4 @@ def read_files(
         return read_xml(spark, uris, row_tag)
     if multiline:
         return read_json_multiline(spark, uris)
-    return read_json_lines(spark, uris, schema)
+    return read_json_lines(spark, uris, schema, drop_damaged)

@@ -37,17 +37,27 @@ def tables_dir() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(tables_dir):
+def duck_over(folder: str):
+    """A DuckDB connection with the feed tables of ``folder`` as views under their names."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(tables_dir):
+    return duck_over(tables_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
 def normalise(v):
     """A comparable, hashable form of a result value."""
     if v is None:

@@ -1,6 +1,6 @@
 """Learned jobs: scanner-address classification and vulnerability severity from text.
 
-Both use Spark ML pipelines (hashed sparse features, logistic regression),
+Both use Spark ML pipelines (hashed sparse features, logistic regression or naive Bayes),
 so training and scoring are distributed and no feature dictionary is built
 on the driver.
 """
@@ -8,8 +8,8 @@ on the driver.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,35 +79,49 @@ def english_description(descriptions: Column) -> Column:
     return F.coalesce(en["value"], F.get(descriptions, 0)["value"])
 
 
-def vulnerability_severity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predict the base severity of not-yet-analysed vulnerabilities from their description text.
-
-    Trains on current records that carry a primary severity (TF-IDF of the
-    description words, multinomial logistic regression) and scores the
-    current records that have none: cve_id, predicted_severity, confidence.
-    """
+def severity_training_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current vulnerabilities with their description text, and whether they carry a primary severity."""
     vulns = read_table(spark, tables_dir, "vulnerabilities")
-    files = read_table(spark, tables_dir, "landing_files")
-    cur = current_vulnerabilities(vulns, files)
+    cur = current_vulnerabilities(vulns, read_table(spark, tables_dir, "landing_files"))
     text = vulns.select(F.upper(F.trim("id")).alias("cve_id"), english_description(F.col("descriptions")).alias("text")).where(
         F.col("text").isNotNull()
     ).groupBy("cve_id").agg(F.max("text").alias("text"))
-    data = cur.join(text, "cve_id")
-    indexer = StringIndexer(inputCol="severity", outputCol="label").fit(data.where(F.col("scored") & F.col("severity").isNotNull()))
-    train = indexer.transform(data.where(F.col("scored") & F.col("severity").isNotNull()))
+    return cur.join(text, "cve_id").select("cve_id", "text", "severity", (F.col("scored") & F.col("severity").isNotNull()).alias("labelled"))
+
+
+def fit_severity_model(labelled: DataFrame):
+    """Fit multinomial naive Bayes on hashed description word counts; returns (model, labels).
+
+    Naive Bayes keeps the class prior, so where the wording says nothing about
+    severity it predicts the commonest severity instead of noise.
+    """
+    indexer = StringIndexer(inputCol="severity", outputCol="label").fit(labelled)
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", minTokenLength=2),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
-            IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16),
+            NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
         ]
     )
-    model = pipeline.fit(train)
-    labels = indexer.labels
-    scored = model.transform(data.where(~F.col("scored")).select("cve_id", "text"))
+    return pipeline.fit(indexer.transform(labelled)), list(indexer.labels)
+
+
+def predict_severity(model, labels: list[str], rows: DataFrame) -> DataFrame:
+    """Predicted severity and its probability for rows with ``cve_id`` and ``text``."""
+    scored = model.transform(rows.select("cve_id", "text"))
     return scored.select(
         "cve_id",
         F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1).alias("predicted_severity"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
+
+
+def vulnerability_severity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the base severity of not-yet-analysed vulnerabilities from their description text.
+
+    Trains on current records that carry a primary severity and scores the
+    current records that have none: cve_id, predicted_severity, confidence.
+    """
+    data = severity_training_data(spark, tables_dir)
+    model, labels = fit_severity_model(data.where("labelled"))
+    return predict_severity(model, labels, data.where(~F.col("labelled")))

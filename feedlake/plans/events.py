@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from feedlake.functions.folders import folder_day
 from feedlake.functions.text import IP_TYPES, ip_norm, value_norm
 from feedlake.functions.times import delay_seconds, epoch_to_timestamp, parse_date
-from feedlake.operators.versions import BEST, current_versions, merge_partials, version_partials
+from feedlake.operators.versions import BEST, current_versions, latest_by_key, merge_partials, version_partials
 from feedlake.plans import sqlparts as _s
 from feedlake.session import read_table
 
@@ -61,8 +61,11 @@ def current_events(events: DataFrame, files: DataFrame, state: DataFrame | None
     title. Columns: event_id, version_ts, path, feed, org_name, info,
     n_attributes, n_rows, event (the kept ``Event`` struct).
     """
-    partials = merge_events(state, event_partials(events, files))
-    cur = current_versions(partials, "event_id")
+    if state is None:
+        # Whole input at once: one shuffle, newest version and row count per id, combined map-side.
+        cur = latest_by_key(event_rows(events, files), "event_id", _EVENT_ORDER, ["feed", "event"], count_name="n_rows")
+    else:
+        cur = current_versions(merge_events(state, event_partials(events, files)), "event_id")
     b = F.col(BEST)
     return cur.select(
         "event_id",

@@ -238,3 +238,15 @@ def test_severity_model_beats_majority_on_held_out_records(spark, tables_dir):
     assert accuracy >= majority - 2 * math.sqrt(majority * (1 - majority) / len(predicted)), (accuracy, majority)
     scored = models.vulnerability_severity_model(spark, tables_dir).collect()
     assert all(r.predicted_severity in labels and 0.0 <= r.confidence <= 1.0 for r in scored)
+
+
+def test_vulnerability_merge_is_idempotent_and_order_free(spark, tables_dir):
+    v = spark.read.parquet(f"{tables_dir}/vulnerabilities.parquet")
+    files = spark.read.parquet(f"{tables_dir}/landing_files.parquet")
+    whole = vulns.current_vulnerabilities(v, files)
+    late, early = v.where(F.col("file_id") % 3 == 0), v.where(F.col("file_id") % 3 != 0)
+    state = None
+    for piece in (late, early, late):
+        state = vulns.merge_partials(state, vulns.vulnerability_partials(piece, files), "cve_id", "path")
+    pieces = vulns.current_vulnerabilities(v.limit(0), files, state=state)
+    assert whole.exceptAll(pieces).count() == 0 and pieces.exceptAll(whole).count() == 0

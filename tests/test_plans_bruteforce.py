@@ -250,3 +250,37 @@ def test_vulnerability_merge_is_idempotent_and_order_free(spark, tables_dir):
         state = vulns.merge_partials(state, vulns.vulnerability_partials(piece, files), "cve_id", "path")
     pieces = vulns.current_vulnerabilities(v.limit(0), files, state=state)
     assert whole.exceptAll(pieces).count() == 0 and pieces.exceptAll(whole).count() == 0
+
+
+def test_benign_history_merged_day_by_day_equals_whole(spark, tables_dir):
+    from feedlake.operators.history import merge_history
+    from feedlake.plans import services
+
+    benign = spark.read.parquet(f"{tables_dir}/benign_services.parquet")
+    files = spark.read.parquet(f"{tables_dir}/landing_files.parquet")
+    daily = services.benign_daily_values(benign, files)
+    whole = services.benign_services_history(spark, tables_dir)
+    days = sorted(r.day for r in daily.select("day").distinct().collect())
+    history = None
+    for cut in (days[: len(days) // 2], days[len(days) // 2 :]):
+        history = merge_history(history, daily.where(F.col("day").isin(cut)), "ip", "day", ["name", "category"])
+    merged = history.select(*whole.columns)
+    assert whole.exceptAll(merged).count() == 0 and merged.exceptAll(whole).count() == 0
+
+
+def test_history_versions_on_small_snapshots(spark):
+    from feedlake.operators.history import versions_from_days
+
+    daily = spark.createDataFrame(
+        [("a", "2024-10-01", "x", "c"), ("a", "2024-10-02", "x", "c"), ("a", "2024-10-05", "y", "c"),
+         ("a", "2024-10-06", "y", None), ("a", "2024-10-07", "y", None), ("b", "2024-10-03", None, None)],
+        "ip string, day string, name string, category string",
+    ).withColumn("day", F.col("day").cast("date"))
+    got = [(r.ip, str(r.valid_from), r.name, r.category, str(r.valid_to) if r.valid_to else None, r.is_current)
+           for r in versions_from_days(daily, "ip", "day", ["name", "category"]).orderBy("ip", "valid_from").collect()]
+    assert got == [
+        ("a", "2024-10-01", "x", "c", "2024-10-05", False),
+        ("a", "2024-10-05", "y", "c", "2024-10-06", False),
+        ("a", "2024-10-06", "y", None, None, True),
+        ("b", "2024-10-03", None, None, None, True),
+    ]

@@ -35,6 +35,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--row-tag", help="XML row tag")
     p.add_argument("--multiline", action="store_true", help="one JSON document per file")
     p.add_argument("--rule", choices=sorted(FEED_RULES), help="feed rule to apply")
+    p.add_argument("--schema", help="declared JSON record schema as DDL (skips schema inference)")
     p.add_argument("--load-time", help="ISO time of the load (default: now, UTC)")
     p.add_argument("--register", action="store_true", help="expose the table in the session catalog")
     return p.parse_args(argv)
@@ -60,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
         row_tag=args.row_tag,
         multiline=args.multiline,
         rule=args.rule,
+        schema=args.schema,
     )
     load_time = dt.datetime.fromisoformat(args.load_time) if args.load_time else None
     if load_time is not None and load_time.tzinfo is None:

@@ -29,7 +29,9 @@ class FeedSpec:
 
     ``root`` is the feed's folder under the store root; ``file_types`` are the
     suffixes read together in one load (for example ``("json", "json.gz")``);
-    ``rule`` names an entry of the feed-rule registry.
+    ``rule`` names an entry of the feed-rule registry. ``schema`` (a DDL
+    string) declares the JSON-lines record schema, which saves the inference
+    pass over all selected files and pins every batch to the same types.
     """
 
     root: str
@@ -43,6 +45,7 @@ class FeedSpec:
     multiline: bool = False
     rule: str | None = None
     drop_damaged: bool = False
+    schema: str | None = None
 
 
 @dataclass(frozen=True)
@@ -115,7 +118,13 @@ def build_batch(spark: SparkSession, spec: FeedSpec, uris: list[str], load_time:
     if len(base_types) != 1:
         raise ValueError(f"one load reads one format, got {sorted(base_types)}")
     df = read_files(
-        spark, uris, spec.file_types[0], row_tag=spec.row_tag, multiline=spec.multiline, drop_damaged=spec.drop_damaged
+        spark,
+        uris,
+        spec.file_types[0],
+        row_tag=spec.row_tag,
+        multiline=spec.multiline,
+        schema=spec.schema,
+        drop_damaged=spec.drop_damaged,
     )
     df = df.withColumn(spec.stamp_column, stamp_column(load_time, spec.stamp_grain))
     return apply_feed_rule(df, spec.rule, spec.stamp_column)

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from feedlake.functions.folders import folder_day
 from feedlake.functions.text import IP_TYPES, ip_norm, value_norm
 from feedlake.functions.times import delay_seconds, epoch_to_timestamp, parse_date
+from feedlake.operators.quantiles import nearest_rank_quantiles
 from feedlake.operators.versions import BEST, current_versions, latest_by_key, merge_partials, version_partials
 from feedlake.plans import sqlparts as _s
 from feedlake.session import read_table
@@ -265,25 +266,6 @@ def _delays(df: DataFrame) -> DataFrame:
     return df.withColumn("delay", F.when(~unpublished, delay_seconds(ts, pub))).where(F.col("delay").isNotNull())
 
 
-def nearest_rank_quantiles(df: DataFrame, group: str, value: str, qs: dict[str, float]) -> DataFrame:
-    """Exact nearest-rank quantiles per group: the ceil(q*n)-th smallest value.
-
-    Values are first counted per (group, value), then a running count over each
-    group's distinct values finds the rank; the window sorts and spills, so a
-    large group never has to fit in memory.
-    """
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(group))
-    )
-    aggs = [F.first("_n").alias("n")]
-    for name, q in qs.items():
-        aggs.append(F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(str(q)).cast("decimal(12,6)")), F.col(value))).alias(name))
-    aggs.append(F.max(value).alias("max_" + value))
-    return ranked.groupBy(group).agg(*aggs)
-
-
 def event_publication_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per organisation: how long current event versions took from their timestamp to publication."""
     cur = current_events(read_table(spark, tables_dir, "threat_events"), read_table(spark, tables_dir, "landing_files"))

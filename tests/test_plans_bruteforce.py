@@ -284,3 +284,22 @@ def test_history_versions_on_small_snapshots(spark):
         ("a", "2024-10-06", "y", None, None, True),
         ("b", "2024-10-03", None, None, None, True),
     ]
+
+
+def test_nearest_rank_quantiles_against_sorting(spark):
+    import random
+
+    from feedlake.operators.quantiles import nearest_rank_quantiles
+
+    rng = random.Random(3)
+    rows = [("hot", rng.randint(0, 500)) for _ in range(3000)] + [(g, rng.randint(-50, 50)) for g in ("a", "b", None) for _ in range(rng.randint(1, 40))]
+    rows += [("hot", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    got = {r.g: (r.n, r.p50, r.p90, r.max_v) for r in nearest_rank_quantiles(df, "g", "v", {"p50": 0.5, "p90": 0.9}, partitions=7).collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        if vals:
+            n = len(vals)
+            want[g] = (n, vals[math.ceil(0.5 * n) - 1], vals[math.ceil(0.9 * n) - 1], vals[-1])
+    assert got == want

@@ -139,3 +139,11 @@ SELECT r.id, r.relationship_type, r.source_ref, r.target_ref,
        s.name AS source_name, t.name AS target_name, (s.id IS NULL OR t.id IS NULL) AS dangling
 FROM latest r LEFT JOIN latest s ON s.id = r.source_ref LEFT JOIN latest t ON t.id = r.target_ref
 WHERE r.type = 'relationship'"""
+
+
+def bundle_objects(bundles: DataFrame) -> DataFrame:
+    """One row per object of loaded STIX bundles (a bundle table holds one row per bundle file).
+
+    Columns: ``bundle_id`` then the object keys the load inferred.
+    """
+    return bundles.select(F.col("id").alias("bundle_id"), F.explode("objects").alias("o")).select("bundle_id", "o.*")

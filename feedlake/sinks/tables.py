@@ -226,3 +226,25 @@ def latest_load(history: DataFrame, names: DataFrame | None = None, *, key: str
     if names is None:
         return best
     return names.select(key).distinct().join(best, key, "left")
+
+
+def schema_versions(history: DataFrame) -> DataFrame:
+    """Every schema a table has had: the load that introduced it, its column count and the columns it added.
+
+    A new version starts at each load whose recorded schema differs from the
+    previous load's (new columns, new nested fields or a widened type).
+    """
+    from pyspark.sql.window import Window
+
+    names = F.from_json("schema_json", "struct<fields:array<struct<name:string>>>")["fields"]["name"]
+    w = Window.partitionBy("table_name").orderBy("load_id")
+    h = history.select("table_name", "load_id", "committed_at", "schema_json", names.alias("columns"))
+    h = h.withColumn("_prev", F.lag("schema_json").over(w)).withColumn("_prev_cols", F.lag("columns").over(w))
+    changed = h.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("schema_json")))
+    return changed.select(
+        "table_name",
+        "load_id",
+        "committed_at",
+        F.size("columns").cast("long").alias("n_columns"),
+        F.array_except("columns", F.coalesce("_prev_cols", F.array().cast("array<string>"))).alias("added_columns"),
+    )

@@ -103,3 +103,15 @@ def test_create_at_location_registers_partitioned_table(spark, tmp_path):
     table.register()
     assert "extra" in spark.table("intel.reg").columns and spark.table("intel.reg").count() == 2
     assert dt.date(2024, 12, 2) in [r[0] for r in spark.table("intel.reg").select(STAMP).distinct().collect()]
+
+
+def test_schema_versions_from_history(spark, tmp_path):
+    from feedlake.sinks.tables import schema_versions
+
+    table = FeedTable(spark, "t.versions", str(tmp_path / "versions"), STAMP)
+    table.write(stamped(spark.createDataFrame([(1,)], "id int"), "2024-12-01"), "append")
+    table.write(stamped(spark.createDataFrame([(2,)], "id int"), "2024-12-02"), "append")
+    table.write(stamped(spark.createDataFrame([(3, "x")], "id int, note string"), "2024-12-03"), "append")
+    table.write(stamped(spark.createDataFrame([(4,)], "id bigint"), "2024-12-04"), "append")
+    got = [(r.load_id, r.n_columns, list(r.added_columns)) for r in schema_versions(table.history()).orderBy("load_id").collect()]
+    assert got == [(1, 2, ["id", STAMP]), (3, 3, ["note"]), (4, 3, [])]

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from feedlake.functions.folders import folder_day
 from feedlake.functions.text import IP_TYPES, ip_norm, value_norm
-from feedlake.functions.times import delay_seconds, epoch_to_timestamp, parse_date
+from feedlake.functions.times import delay_seconds, epoch_to_timestamp, parse_date, parse_timestamp
 from feedlake.operators.quantiles import nearest_rank_quantiles
 from feedlake.operators.versions import BEST, current_versions, latest_by_key, merge_partials, version_partials
 from feedlake.plans import sqlparts as _s
@@ -228,13 +228,16 @@ BLOCKLIST_KINDS = {
 
 
 def blocklist_export(spark: SparkSession, tables_dir: str, since: str = "2024-12-01 00:00:00") -> DataFrame:
-    """Actionable indicators of recent current events, minus addresses of known benign services."""
+    """Actionable indicators of recent current events, minus addresses of known benign services.
+
+    ``since`` is a UTC date-time; versions from then on count.
+    """
     kind = F.lit(None).cast("string")
     for t, k in BLOCKLIST_KINDS.items():
         kind = F.when(F.col("attr_type") == t, F.lit(k)).otherwise(kind)
     flat = (
         _flat(spark, tables_dir)
-        .where(F.col("to_ids") & (F.col("version_ts") >= F.to_timestamp(F.lit(since))))
+        .where(F.col("to_ids") & (F.col("version_ts") >= parse_timestamp(F.lit(since), assume_utc=True)))
         .withColumn("kind", kind)
         .where(F.col("kind").isNotNull())
     )

@@ -58,7 +58,7 @@ def epoch_ts(x: str) -> str:
     return f"make_timestamp({epoch_seconds(x)} * 1000000)"
 
 
-_ISO = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$'"
+_ISO = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$'"
 
 
 def parse_ts_utc(x: str) -> str:

@@ -29,15 +29,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels every node with its component's minimum.
     """
     checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    ids = nodes.select("id").distinct()
+    # Both directions of every edge, plus a self-loop per node, so the smallest
+    # label over a node's in-edges already includes its own.
+    both = (
+        edges.select("src", "dst")
+        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .unionByName(ids.select(F.col("id").alias("src"), F.col("id").alias("dst")))
+        .distinct()
+        .checkpoint()
+    )
+    labels = ids.withColumn("label", F.col("id")).checkpoint()
     for _ in range(MAX_ROUNDS):
-        from_neighbours = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy(
-            F.col("src").alias("id")
-        ).agg(F.min("label").alias("nlabel"))
-        hooked = labels.join(from_neighbours, "id", "left").select(
-            "id", F.least("label", F.coalesce("nlabel", "label")).alias("label")
+        hooked = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy(F.col("src").alias("id")).agg(
+            F.min("label").alias("label")
         )
         jumped = (
             hooked.alias("a")

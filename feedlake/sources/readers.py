@@ -121,14 +121,26 @@ def read_json_lines(
     if drop_damaged:
         reader = reader.option("mode", "DROPMALFORMED")
     hidden = [u for u in uris if _hidden(u)]
+    visible = [u for u in uris if not _hidden(u)]
     if not hidden:
-        df = reader.json(list(uris))
-    else:
-        # Spark's file index skips names starting with "_" or "."; read such
-        # batches as lines and parse them with the same JSON reader.
-        lines = read_text_lines(spark, uris)
-        df = reader.json(lines.rdd.map(lambda r: r.value))
-    return corrupt_record_last(df)
+        return corrupt_record_last(reader.json(visible))
+    # Spark's file index skips names starting with "_" or "."; such files are
+    # read as lines in tasks and parsed by the same JSON reader. The visible
+    # files keep Spark's own scan, with the schema merged over both parts.
+    hidden_lines = read_text_lines(spark, hidden).rdd.map(lambda r: r.value)
+    if not visible:
+        return corrupt_record_last(reader.json(hidden_lines))
+    if schema is not None:
+        return corrupt_record_last(reader.json(visible).unionByName(reader.json(hidden_lines)))
+    from feedlake.sinks.schemas import merge_schemas
+
+    merged, conflicts = merge_schemas(reader.json(visible).schema, reader.json(hidden_lines).schema)
+    if conflicts:
+        # Types disagree between the parts: let one inference pass see every line.
+        every_line = read_text_lines(spark, uris).rdd.map(lambda r: r.value)
+        return corrupt_record_last(reader.json(every_line))
+    fixed = reader.schema(_sorted_fields(merged))
+    return corrupt_record_last(fixed.json(visible).unionByName(fixed.json(hidden_lines)))
 
 
 def corrupt_record_last(df: DataFrame, column: str = "_corrupt_record") -> DataFrame:
@@ -139,6 +151,15 @@ def corrupt_record_last(df: DataFrame, column: str = "_corrupt_record") -> DataF
     return df.select(*[df[f"`{c}`"] for c in rest], df[column])
 
 
+def _sorted_fields(dtype: DataType) -> DataType:
+    """Struct fields in name order at every depth, as JSON schema inference orders them."""
+    if isinstance(dtype, StructType):
+        return StructType([StructField(f.name, _sorted_fields(f.dataType), True) for f in sorted(dtype.fields, key=lambda f: f.name)])
+    if isinstance(dtype, ArrayType):
+        return ArrayType(_sorted_fields(dtype.elementType), True)
+    return dtype
+
+
 def read_json_multiline(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """One JSON document per file; a top-level array gives one row per element. No timestamp inference."""
     return spark.read.option("multiLine", True).json(list(uris))

@@ -216,3 +216,15 @@ def test_argument_checks_in_order():
     assert argument_problem(("json",), None, "day", "append", "2024/02/30", True) == "bad_period"
     assert argument_problem(("json",), None, "hour", "overwrite", "2024/11", False) is None
     assert argument_problem(("csv.gz",), None, "day", "append", "2024/11/23/05", True) is None
+
+
+def test_hidden_files_merge_with_visible_ones(spark, tmp_path):
+    visible = put(str(tmp_path), "2024/11/01/00/a.json", '{"b": 1, "s": {"y": "1"}}\n{bad\n')
+    hidden = put(str(tmp_path), "2024/11/01/00/_tmp-b.json", '{"a": "x", "b": 2, "s": {"x": true}}\n')
+    df = readers.read_json_lines(spark, [visible, hidden])
+    assert df.columns == ["a", "b", "s", "_corrupt_record"]
+    assert df.schema["s"].dataType.fieldNames() == ["x", "y"]
+    assert sorted((r.b or 0) for r in df.collect()) == [0, 1, 2]
+    clash = put(str(tmp_path), "2024/11/01/00/_tmp-c.json", '{"b": "text"}\n')
+    mixed = readers.read_json_lines(spark, [visible, clash])
+    assert mixed.schema["b"].dataType.simpleString() == "string" and mixed.count() == 3

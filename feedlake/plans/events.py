@@ -310,20 +310,25 @@ def event_indicator_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     Indicators carried by a single event link nothing and are dropped first.
     """
     from feedlake.operators.graph import connected_components, with_component_size
+    from feedlake.session import checkpoint_dir
 
+    checkpoint_dir(spark)
     ev = read_table(spark, tables_dir, "threat_events").where(F.col("Event.id").isNotNull())
     ids = ev.select(F.col("Event.id").alias("event_id")).distinct()
     a = ev.select(F.col("Event.id").alias("event_id"), F.explode("Event.Attribute").alias("a")).select(
         "event_id", F.col("a.type").alias("t"), value_norm(F.col("a.type"), F.col("a.value")).alias("v")
-    ).where(F.col("v").isNotNull() & F.col("t").isNotNull()).distinct()
+    ).where(F.col("v").isNotNull() & F.col("t").isNotNull()).distinct().checkpoint()
     shared = a.groupBy("t", "v").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)
-    links = a.join(shared.select("t", "v"), ["t", "v"])
     # Node ids: events sort before indicators ("0" < "1"), so a component's
     # smallest node is its smallest event id (event ids have equal length).
     ind_id = F.concat(F.lit("1"), F.col("t"), F.lit("\u0000"), F.col("v"))
-    edges = links.select(F.concat(F.lit("0"), F.col("event_id")).alias("src"), ind_id.alias("dst"))
+    # The (event, indicator) pairs are written once to the checkpoint folder
+    # and reused for the shared-indicator counts, the edges and the nodes.
+    edges = a.join(shared.select("t", "v"), ["t", "v"]).select(
+        F.concat(F.lit("0"), F.col("event_id")).alias("src"), ind_id.alias("dst")
+    )
     nodes = ids.select(F.concat(F.lit("0"), F.col("event_id")).alias("id")).unionByName(
-        shared.select(ind_id.alias("id"))
+        edges.select(F.col("dst").alias("id")).distinct()
     )
     labels = connected_components(nodes, edges).where(F.col("id").startswith("0"))
     sized = with_component_size(labels)

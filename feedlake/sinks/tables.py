@@ -94,6 +94,8 @@ class FeedTable:
 
     def _history_rows(self) -> list:
         if self._history_cache is None:
+            if not path_exists(self.history_location):
+                return []
             # The history is one small row per load; it is read on the driver to pick the schema.
             self._history_cache = self.history().orderBy("load_id").collect()
         return self._history_cache

@@ -95,6 +95,30 @@ def filter_file_type_paths(spark: SparkSession, tables_dir: str, file_type: str
     return manifest.filter_file_type(list_landing_paths(spark, tables_dir), file_type).select("path").distinct()
 
 
+def feed_freshness(spark: SparkSession, tables_dir: str, late_hours: float = 24.0) -> DataFrame:
+    """Per feed root: newest folder period, newest arrival, files, bytes and files that landed late."""
+    files = read_table(spark, tables_dir, "landing_files")
+    lag = (F.unix_micros("modified_at") - F.unix_micros(folder_end("path"))) / F.lit(3_600_000_000.0)
+    return files.groupBy("feed").agg(
+        F.max(folder_start("path")).alias("last_period"),
+        F.max("modified_at").alias("last_arrival"),
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("size_bytes").cast("long").alias("bytes"),
+        F.count_if(lag > late_hours).alias("n_late_files"),
+    )
+
+
+def feed_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between a feed root's first and last date folder on which no file landed: the days a catch-up must cover."""
+    days = read_table(spark, tables_dir, "landing_files").select("feed", folder_day("path").alias("day")).where(
+        F.col("day").isNotNull()
+    )
+    # One calendar row per feed and day of its span: bounded by the span, not by the data volume.
+    span = days.groupBy("feed").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    calendar = span.select("feed", F.explode(F.sequence("lo", "hi")).alias("day"))
+    return calendar.join(days.distinct(), ["feed", "day"], "left_anti")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 FILE_ARRIVAL_LAG_SQL = f"""
@@ -139,3 +163,16 @@ GROUP BY ALL"""
 
 FILTER_FILE_TYPE_SQL = """
 SELECT DISTINCT path FROM landing_files WHERE ends_with(path, '.json.gz')"""
+
+FEED_FRESHNESS_SQL = f"""
+SELECT feed, max({_s.folder_start('path')}) AS last_period, max({_s.utc('modified_at')}) AS last_arrival, count(*) AS n_files,
+       CAST(sum(size_bytes) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE (epoch_us({_s.utc('modified_at')}) - epoch_us({_s.folder_start('path')}
+           + CASE WHEN {_s.is_hour_folder('path')} THEN INTERVAL 1 HOUR ELSE INTERVAL 1 DAY END)) / 3600000000.0 > 24) AS n_late_files
+FROM landing_files GROUP BY feed"""
+
+FEED_MISSING_DAYS_SQL = f"""
+WITH f AS (SELECT DISTINCT feed, {_s.folder_day('path')} AS day FROM landing_files),
+r AS (SELECT feed, min(day) AS lo, max(day) AS hi FROM f WHERE day IS NOT NULL GROUP BY feed),
+cal AS (SELECT feed, CAST(unnest(range(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day FROM r)
+SELECT feed, day FROM cal WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.feed = cal.feed AND f.day = cal.day)"""

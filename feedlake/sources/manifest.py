@@ -58,9 +58,11 @@ def _list_tree(batches: Iterator[pd.DataFrame], store_root: str) -> Iterator[pd.
 def list_files(spark: SparkSession, store_root: str, root: str | None = None) -> DataFrame:
     """List every file under ``store_root/root`` at any depth, as a manifest.
 
-    Empty files and names starting with ``_`` or ``.`` are included. The top
-    two folder levels are listed on the driver; each folder below is listed by
-    a Spark task, so a store with many date folders is listed in parallel.
+    Empty files and names starting with ``_`` or ``.`` are included. Folder
+    levels are expanded on the driver (metadata only) until there are enough
+    folders to keep every task busy, or four levels deep; each remaining
+    folder is then listed recursively by a Spark task, so a store with many
+    date folders is listed in parallel.
     """
     from pyarrow import fs
 
@@ -68,7 +70,10 @@ def list_files(spark: SparkSession, store_root: str, root: str | None = None) ->
     base = base.rstrip("/")
     start = root.strip("/") if root else ""
     files, seeds, frontier = [], [], [start]
-    for depth in range(2):
+    wanted = 4 * spark.sparkContext.defaultParallelism
+    for depth in range(4):
+        if depth >= 2 and len(frontier) >= wanted:
+            break
         next_frontier = []
         for rel in frontier:
             selector = fs.FileSelector(_join(base, rel) if rel else base, allow_not_found=True)

@@ -46,6 +46,55 @@ def path_exists(uri: str) -> bool:
     return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
 
+def _history_arrow_schema():
+    import pyarrow as pa
+
+    return pa.schema(
+        [
+            ("table_name", pa.string()),
+            ("load_id", pa.int64()),
+            ("mode", pa.string()),
+            ("n_files", pa.int64()),
+            ("n_rows", pa.int64()),
+            ("stamp", pa.string()),
+            ("seconds", pa.float64()),
+            ("committed_at", pa.timestamp("us", tz="UTC")),
+            ("schema_json", pa.string()),
+            ("batch_key", pa.string()),
+        ]
+    )
+
+
+def _write_history_row(location: str, record: "LoadRecord") -> None:
+    """Append one history row as its own Parquet file.
+
+    The row is written under a hidden name (readers skip names starting with
+    ``_``) and then renamed into place, so a reader never sees half a file.
+    """
+    import uuid
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyarrow import fs
+
+    filesystem, folder = fs.FileSystem.from_uri(location)
+    filesystem.create_dir(folder, recursive=True)
+    name = f"load-{record.load_id:010d}-{uuid.uuid4().hex[:8]}.parquet"
+    table = pa.Table.from_pylist([dict(record.__dict__)], schema=_history_arrow_schema())
+    pq.write_table(table, f"{folder}/_{name}", filesystem=filesystem)
+    filesystem.move(f"{folder}/_{name}", f"{folder}/{name}")
+
+
+def _read_history_rows(location: str) -> list[dict]:
+    """All history rows, in load order (hidden in-progress files are skipped)."""
+    import pyarrow.dataset as ds
+    from pyarrow import fs
+
+    filesystem, folder = fs.FileSystem.from_uri(location)
+    rows = ds.dataset(folder, filesystem=filesystem, format="parquet", schema=_history_arrow_schema()).to_table().to_pylist()
+    return sorted(rows, key=lambda r: r["load_id"])
+
+
 class SchemaConflictError(ValueError):
     """A batch's column types conflict with the table's; nothing was written."""
 
@@ -96,8 +145,8 @@ class FeedTable:
         if self._history_cache is None:
             if not path_exists(self.history_location):
                 return []
-            # The history is one small row per load; it is read on the driver to pick the schema.
-            self._history_cache = self.history().orderBy("load_id").collect()
+            # The history is one small row per load; the driver reads it to pick the schema.
+            self._history_cache = _read_history_rows(self.history_location)
         return self._history_cache
 
     def refresh(self) -> None:
@@ -188,8 +237,7 @@ class FeedTable:
             schema_json=schema.json(),
             batch_key=batch_key,
         )
-        row = self.spark.createDataFrame([tuple(record.__dict__.values())], HISTORY_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.history_location)
+        _write_history_row(self.history_location, record)
         self.refresh()
         return record
 

@@ -38,8 +38,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def build_session(app_name: str = "feedlake", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, adaptive execution, no UI."""
+def build_session(
+    app_name: str = "feedlake",
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    conf: dict[str, str] | None = None,
+) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, adaptive execution, no UI; ``conf`` adds more."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
@@ -53,4 +58,6 @@ def build_session(app_name: str = "feedlake", master: str | None = None, shuffle
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import time
 from dataclasses import dataclass
 
@@ -46,6 +47,12 @@ def path_exists(uri: str) -> bool:
     return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
 
+def _plain_path(uri: str) -> str:
+    """A location without a ``file:`` scheme or trailing slash, for comparing catalog locations."""
+    plain = re.sub(r"^file:(//)?", "", uri.strip())
+    return "/" + plain.strip("/")
+
+
 def _history_arrow_schema():
     import pyarrow as pa
 
@@ -256,13 +263,24 @@ class FeedTable:
             db = ".".join(f"`{p}`" for p in parts[:-1])
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.location}/_catalog'")
         quoted = ".".join(f"`{p}`" for p in parts)
-        self.spark.sql(f"DROP TABLE IF EXISTS {quoted}")
+        if self.spark.catalog.tableExists(self.name):
+            self._check_own_entry(quoted)
+            # Only the catalog entry of this external table goes; its files stay.
+            self.spark.sql(f"DROP TABLE {quoted}")
         self.spark.sql(
             f"CREATE TABLE {quoted} ({ddl_columns(schema)}) USING parquet "
             f"PARTITIONED BY (`{self.stamp_column}`) LOCATION '{self.location}'"
         )
         self.spark.catalog.recoverPartitions(self.name)
 
+    def _check_own_entry(self, quoted: str) -> None:
+        """Refuse to replace a catalog entry that is not an external table at this location."""
+        info = {r["col_name"].strip(): (r["data_type"] or "").strip() for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {quoted}").collect()}
+        kind = info.get("Type", "").upper()
+        where, mine = _plain_path(info.get("Location", "")), _plain_path(self.location)
+        if kind != "EXTERNAL" or where != mine:
+            raise ValueError(f"catalog table {self.name} is a {kind or 'unknown'} table at {where!r}, not this table at {mine!r}")
+
 
 def latest_load(history: DataFrame, names: DataFrame | None = None, *, key: str = "table_name",
                 order: tuple[str, ...] = ("committed_at", "load_id"), keep: tuple[str, ...] = ("load_id", "committed_at")) -> DataFrame:

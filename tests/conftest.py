@@ -27,7 +27,10 @@ def data_dir(scale: str = "sf0.01") -> str:
 def spark():
     from feedlake.session import build_session
 
-    session = build_session("feedlake-tests", master="local[4]", shuffle_partitions=8)
+    import tempfile
+
+    warehouse = tempfile.mkdtemp(prefix="feedlake-tests-warehouse-")
+    session = build_session("feedlake-tests", master="local[4]", shuffle_partitions=8, conf={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -115,3 +115,14 @@ def test_schema_versions_from_history(spark, tmp_path):
     table.write(stamped(spark.createDataFrame([(4,)], "id bigint"), "2024-12-04"), "append")
     got = [(r.load_id, r.n_columns, list(r.added_columns)) for r in schema_versions(table.history()).orderBy("load_id").collect()]
     assert got == [(1, 2, ["id", STAMP]), (3, 3, ["note"]), (4, 3, [])]
+
+
+def test_register_refuses_to_replace_another_table(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS other LOCATION '{tmp_path}/other.db'")
+    spark.createDataFrame([(1,)], "id int").write.parquet(str(tmp_path / "elsewhere"))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS other.kept (id int) USING parquet LOCATION '{tmp_path}/elsewhere'")
+    table = FeedTable(spark, "other.kept", str(tmp_path / "kept"), STAMP)
+    table.write(stamped(spark.createDataFrame([(2,)], "id int"), "2024-12-01"), "append")
+    with pytest.raises(ValueError):
+        table.register()
+    assert [r.id for r in spark.table("other.kept").collect()] == [1]

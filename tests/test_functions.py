@@ -172,3 +172,8 @@ def test_scalars_to_string_and_unwrap(spark):
     assert out.stamp == dt.date(2024, 12, 1)
     lifted = shapes.unwrap_struct(df, "s", keep=["n"])
     assert lifted.columns == ["n", "a"]
+
+
+def test_maps_become_json_too(spark):
+    df = spark.createDataFrame([({"a": 1, "b": None},), (None,)], "m map<string,int>")
+    assert [r.m for r in shapes.nested_to_json(df).collect()] == ['{"a":1,"b":null}', None]

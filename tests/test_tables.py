@@ -126,3 +126,15 @@ def test_register_refuses_to_replace_another_table(spark, tmp_path):
     with pytest.raises(ValueError):
         table.register()
     assert [r.id for r in spark.table("other.kept").collect()] == [1]
+
+
+def test_latest_load_is_none_only_for_missing_or_empty_history(spark, tmp_path):
+    missing = FeedTable(spark, "t.none", str(tmp_path / "none"), STAMP)
+    assert not missing.exists() and missing.schema() is None
+    assert latest_load(missing.history()).count() == 0
+    table = FeedTable(spark, "t.one", str(tmp_path / "one"), STAMP)
+    table.write(stamped(spark.createDataFrame([(1,)], "id int"), "2024-12-01"), "append")
+    assert latest_load(table.history()).first().load_id == 1
+    names = spark.createDataFrame([("t.one",), ("t.none",)], "table_name string")
+    got = {r.table_name: r.load_id for r in latest_load(table.history(), names).collect()}
+    assert got == {"t.one": 1, "t.none": None}

@@ -38,6 +38,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--schema", help="declared JSON record schema as DDL (skips schema inference)")
     p.add_argument("--load-time", help="ISO time of the load (default: now, UTC)")
     p.add_argument("--register", action="store_true", help="expose the table in the session catalog")
+    p.add_argument("--max-files-per-load", type=int, help="load a large selection as consecutive loads of whole folders")
     return p.parse_args(argv)
 
 
@@ -66,7 +67,10 @@ def main(argv: list[str] | None = None) -> int:
     load_time = dt.datetime.fromisoformat(args.load_time) if args.load_time else None
     if load_time is not None and load_time.tzinfo is None:
         load_time = load_time.replace(tzinfo=dt.timezone.utc)
-    result = ingest(spark, args.store_root, spec, args.period, catchup=args.catchup, load_time=load_time, register=args.register)
+    result = ingest(
+        spark, args.store_root, spec, args.period, catchup=args.catchup, load_time=load_time, register=args.register,
+        max_files_per_load=args.max_files_per_load,
+    )
     out = dataclasses.asdict(result)
     out.pop("files")
     print(json.dumps(out))

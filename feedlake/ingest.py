@@ -12,7 +12,9 @@ import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedlake.functions.folders import path_folder
 from feedlake.functions.times import STAMP_GRAINS, stamp_column, stamp_value
 from feedlake.operators.rules import apply_feed_rule
 from feedlake.sinks.tables import WRITE_MODES, FeedTable
@@ -130,6 +132,24 @@ def build_batch(spark: SparkSession, spec: FeedSpec, uris: list[str], load_time:
     return apply_feed_rule(df, spec.rule, spec.stamp_column)
 
 
+def _folder_chunks(chosen: DataFrame, max_files: int) -> list[list[str]]:
+    """Consecutive folders grouped so each group holds at most ``max_files`` files (a bigger folder stands alone).
+
+    Only one row per folder reaches the driver.
+    """
+    counts = chosen.groupBy(path_folder("path").alias("folder")).agg(F.count(F.lit(1)).alias("n")).orderBy("folder").collect()
+    chunks, current, size = [], [], 0
+    for row in counts:
+        if current and size + row["n"] > max_files:
+            chunks.append(current)
+            current, size = [], 0
+        current.append(row["folder"])
+        size += row["n"]
+    if current:
+        chunks.append(current)
+    return chunks
+
+
 def ingest(
     spark: SparkSession,
     store_root: str,
@@ -140,6 +160,7 @@ def ingest(
     load_time: dt.datetime | None = None,
     manifest: DataFrame | None = None,
     register: bool = False,
+    max_files_per_load: int | None = None,
 ) -> LoadResult:
     """Run one load of ``spec`` for ``period`` (or as a catch-up from it).
 
@@ -147,25 +168,45 @@ def ingest(
     overwrite loads idempotent. ``manifest`` may be supplied to avoid listing
     the store again. Returns what was done; the table is only touched when
     files were selected.
+
+    With ``max_files_per_load`` a large selection is loaded as several
+    consecutive loads of whole folders, in folder order, each holding at most
+    that many files (a larger folder is loaded alone): the first with the
+    spec's mode, the rest appended. The driver then holds one folder count per
+    folder and one chunk of paths at a time. Each chunk is its own commit and
+    history row.
     """
     validate(spec, period, catchup)
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
     if manifest is None:
         manifest = list_files(spark, store_root, spec.root)
     chosen = select_files(manifest, spec, period, catchup)
-    # The selected paths go to the file reader, which needs them on the driver.
-    uris = sorted(r["uri"] for r in chosen.collect())
-    if not uris:
-        return LoadResult(spec.table, "skipped", 0, 0)
+    if max_files_per_load:
+        groups = [chosen.where(path_folder("path").isin(folders)) for folders in _folder_chunks(chosen, max_files_per_load)]
+    else:
+        groups = [chosen]
     table = FeedTable(spark, spec.table, spec.location, spec.stamp_column)
     existed = table.exists()
-    batch = build_batch(spark, spec, uris, load_time)
     stamp = str(stamp_value(load_time.astimezone(dt.timezone.utc) if load_time.tzinfo else load_time, spec.stamp_grain))
-    record = table.write(batch, spec.mode, n_files=len(uris), stamp=stamp)
+    n_files = n_rows = 0
+    load_id = None
+    files: list[str] = []
+    for i, group in enumerate(groups):
+        # The selected paths go to the file reader, which needs them on the driver.
+        uris = sorted(r["uri"] for r in group.collect())
+        if not uris:
+            continue
+        batch = build_batch(spark, spec, uris, load_time)
+        mode = spec.mode if i == 0 else "append"
+        record = table.write(batch, mode, n_files=len(uris), stamp=stamp)
+        n_files, n_rows, load_id = n_files + len(uris), n_rows + record.n_rows, record.load_id
+        files += uris
+    if not n_files:
+        return LoadResult(spec.table, "skipped", 0, 0)
     if register:
         table.register()
     status = "created" if not existed else ("overwritten" if spec.mode == "overwrite" else "appended")
-    return LoadResult(spec.table, status, len(uris), record.n_rows, record.load_id, tuple(uris))
+    return LoadResult(spec.table, status, n_files, n_rows, load_id, tuple(files))
 
 
 ARGUMENT_COLUMNS = ("case_id", "file_types", "row_tag", "stamp_grain", "mode", "period", "catchup")

@@ -228,3 +228,20 @@ def test_hidden_files_merge_with_visible_ones(spark, tmp_path):
     clash = put(str(tmp_path), "2024/11/01/00/_tmp-c.json", '{"b": "text"}\n')
     mixed = readers.read_json_lines(spark, [visible, clash])
     assert mixed.schema["b"].dataType.simpleString() == "string" and mixed.count() == 3
+
+
+def test_catchup_in_chunks_equals_one_load(spark, tmp_path):
+    store = str(tmp_path / "store")
+    for day in range(10, 16):
+        for part in range(3):
+            put(store, f"events/2024/11/{day}/p{part}.json", event_line(day * 10 + part, 1731542400 + day) + "\n")
+    whole = FeedSpec("events", ("json",), "t.whole", str(tmp_path / "w"), rule="threat_event")
+    chunked = FeedSpec("events", ("json",), "t.chunked", str(tmp_path / "c"), rule="threat_event")
+    one = ingest(spark, store, whole, "2024/11/10", catchup=True, load_time=L)
+    many = ingest(spark, store, chunked, "2024/11/10", catchup=True, load_time=L, max_files_per_load=7)
+    assert (one.n_files, one.n_rows) == (many.n_files, many.n_rows) == (18, 18)
+    a = FeedTable(spark, whole.table, whole.location, whole.stamp_column).read()
+    b = FeedTable(spark, chunked.table, chunked.location, chunked.stamp_column).read()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    history = FeedTable(spark, chunked.table, chunked.location, chunked.stamp_column).history()
+    assert [r.n_files for r in history.orderBy("load_id").collect()] == [6, 6, 6]

@@ -16,6 +16,7 @@ def one_column(spark, values, dtype="string"):
 
 
 def test_parse_date(spark):
+    # Unreadable values ("nope", impossible dates) are made up for the test.
     cases = {
         "2024-11-23": dt.date(2024, 11, 23),
         " 2024-11-23 ": dt.date(2024, 11, 23),
@@ -32,6 +33,7 @@ def test_parse_date(spark):
 
 
 def test_epoch_to_timestamp_cuts_fraction_and_guards_range(spark):
+    # Unreadable and out-of-range values are made up for the test.
     cases = {
         "1732323723": dt.datetime(2024, 11, 23, 1, 2, 3),
         "0": dt.datetime(1970, 1, 1),
@@ -128,6 +130,7 @@ def expected_string_array(raw):
 
 
 def test_string_array_from_json_text_matches_brute_force(spark, tables_dir):
+    # Odd shapes, including unparseable text, made up for the test.
     odd = ['["a","b"]', '"[\\"disputed\\"]"', "nope", "[]", "[1, 2]", '[{"tags":["x"],"sourceIdentifier":"s"}]', "[null]", '{"a":1}', None]
     df = spark.read.parquet(f"{tables_dir}/vulnerabilities.parquet").select(F.col("cveTags_json").alias("x"))
     df = df.unionByName(one_column(spark, odd))

@@ -89,6 +89,7 @@ def test_csv_reads_by_header_and_refuses_reordered_headers(spark, tmp_path):
 
 
 def test_json_lines_inference_and_damaged_lines(spark, tmp_path):
+    # The damaged line "{bad" is made up for the test.
     p = put(str(tmp_path), "x.json", '{"id":"1234","n":1,"t":"2024-11-23T01:02:03Z","d":"2024-11-23"}\n\n{bad\n')
     hidden = put(str(tmp_path), "_tmp-y.json", '{"id":"5","n":2}\n')
     df = readers.read_json_lines(spark, [p])
@@ -183,6 +184,7 @@ def event_line(i, ts):
 def test_ingest_day_catchup_and_skip(spark, tmp_path):
     store = str(tmp_path / "store")
     put(store, "events/2024/11/14/a.json", event_line(1, 1731542400) + "\n" + event_line(2, 1731542401) + "\n")
+    # "{broken" is a damaged line made up for the test.
     put(store, "events/2024/11/15/03/b.json", event_line(3, 1731639600) + "\n{broken\n")
     put(store, "events/2024/11/15/04/c.json", event_line(4, 1731643200) + "\n")
     put(store, "events/misc/d.json", event_line(5, 1) + "\n")
@@ -219,6 +221,7 @@ def test_argument_checks_in_order():
 
 
 def test_hidden_files_merge_with_visible_ones(spark, tmp_path):
+    # Records and the damaged line "{bad" are made up for the test.
     visible = put(str(tmp_path), "2024/11/01/00/a.json", '{"b": 1, "s": {"y": "1"}}\n{bad\n')
     hidden = put(str(tmp_path), "2024/11/01/00/_tmp-b.json", '{"a": "x", "b": 2, "s": {"x": true}}\n')
     df = readers.read_json_lines(spark, [visible, hidden])

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # root / yyyy / mm / dd [/ hh] / file name
-_FOLDER_PATTERN = r"^([^/]+)/([0-9]{4}/[0-9]{2}/[0-9]{2})(/[0-9]{2})?/([^/]+)$"
+_FOLDER_PATTERN = r"^([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})(?:/([0-9]{2}))?/([^/]+)$"
 
 
 def _col(c: str | Column) -> Column:
@@ -29,27 +29,40 @@ def path_folder(path: str | Column) -> Column:
     return F.regexp_extract(p, r"^(.*)/[^/]*$", 1)
 
 
+def _parts(path: str | Column) -> tuple[Column, list[Column]]:
+    p = _col(path)
+    matched = p.rlike(_FOLDER_PATTERN)
+    y, m, d = (F.regexp_extract(p, _FOLDER_PATTERN, i).cast("int") for i in (2, 3, 4))
+    h = F.regexp_extract(p, _FOLDER_PATTERN, 5)
+    hour = F.when(h == "", F.lit(0)).otherwise(h.cast("int"))
+    return matched, [y, m, d, hour, F.lit(0), F.lit(0)]
+
+
 def folder_start(path: str | Column) -> Column:
-    """Start of the file's folder period as a timestamp, hour 0 for a day folder.
+    """Start of the file's folder period as a UTC instant, hour 0 for a day folder.
 
     NULL unless the folder right after the root is exactly ``yyyy/mm/dd`` or
-    ``yyyy/mm/dd/hh`` naming a real calendar day and an hour 00-23.
+    ``yyyy/mm/dd/hh`` naming a real calendar day and an hour 00-23. Folder
+    names are UTC, so the instant does not depend on the session time zone.
     """
-    p = _col(path)
-    day = F.regexp_extract(p, _FOLDER_PATTERN, 2)
-    hour = F.regexp_extract(p, _FOLDER_PATTERN, 3)
-    text = F.concat(day, F.when(hour == "", F.lit("/00")).otherwise(hour))
-    return F.when(day != "", F.try_to_timestamp(text, F.lit("yyyy/MM/dd/HH")))
+    matched, parts = _parts(path)
+    return F.when(matched, F.try_make_timestamp(*parts, F.lit("UTC")))
+
+
+def folder_period(path: str | Column) -> Column:
+    """The folder period as a wall-clock ``timestamp_ntz`` (UTC), for comparing with a start period."""
+    matched, parts = _parts(path)
+    return F.when(matched, F.try_make_timestamp_ntz(*parts))
 
 
 def is_hour_folder(path: str | Column) -> Column:
     """True when the file sits in an hour folder (``yyyy/mm/dd/hh``)."""
-    return F.regexp_extract(_col(path), _FOLDER_PATTERN, 3) != ""
+    return F.regexp_extract(_col(path), _FOLDER_PATTERN, 5) != ""
 
 
 def folder_day(path: str | Column) -> Column:
     """Calendar day of the file's date folder, NULL outside real date folders."""
-    return F.to_date(folder_start(path))
+    return F.to_date(folder_period(path))
 
 
 def folder_hour(path: str | Column) -> Column:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.folders import folder_start, path_folder, path_root
+from feedlake.functions.folders import folder_period, path_folder, path_root
 
 MANIFEST_SCHEMA = "path string, uri string, length bigint, modification_time timestamp"
 
@@ -135,7 +135,7 @@ def dated_files(files: DataFrame, root: str) -> DataFrame:
     """Files of ``root`` sitting directly in a real date folder, with ``folder`` and ``period``."""
     return (
         select_root(files, root)
-        .withColumn("period", folder_start("path").cast("timestamp_ntz"))
+        .withColumn("period", folder_period("path"))
         .where(F.col("period").isNotNull())
         .withColumn("folder", path_folder("path"))
     )
@@ -147,7 +147,7 @@ def select_catchup(files: DataFrame, root: str, start: str) -> DataFrame:
     Folders that are not real dates (``misc``, ``2024/13/40``) are skipped.
     """
     check_period(start, catchup=True)
-    lower = parse_period_start(start)
+    lower = parse_period_start(start).strftime("%Y-%m-%d %H:%M:%S")
     return dated_files(files, root).where(F.col("period") >= F.lit(lower).cast("timestamp_ntz"))
 
 

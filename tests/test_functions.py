@@ -180,3 +180,15 @@ def test_scalars_to_string_and_unwrap(spark):
 def test_maps_become_json_too(spark):
     df = spark.createDataFrame([({"a": 1, "b": None},), (None,)], "m map<string,int>")
     assert [r.m for r in shapes.nested_to_json(df).collect()] == ['{"a":1,"b":null}', None]
+
+
+def test_folder_periods_do_not_depend_on_session_zone(spark):
+    df = one_column(spark, ["feed/2024/11/24/05/e.json", "feed/2024/11/24/e.json"]).select(
+        F.unix_seconds(folders.folder_start("x")).alias("s"), folders.folder_day("x").alias("d")
+    )
+    spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+    try:
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [(r.s, r.d) for r in rows] == [(1732424400, dt.date(2024, 11, 24)), (1732406400, dt.date(2024, 11, 24))]

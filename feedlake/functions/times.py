@@ -67,6 +67,11 @@ def parse_timestamp(c: str | Column, assume_utc: bool = False) -> Column:
     return F.when(t.rlike(_ISO_TIMESTAMP), t).try_cast("timestamp")
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """A timestamp shifted so that formatting it in the session zone shows its UTC wall-clock time."""
+    return F.to_utc_timestamp(ts, F.current_timezone())
+
+
 def delay_seconds(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (both timestamps)."""
     return F.unix_seconds(end) - F.unix_seconds(start)

@@ -33,6 +33,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--stamp-grain", default="day", help="day or hour")
     p.add_argument("--mode", default="append", help="append or overwrite")
     p.add_argument("--row-tag", help="XML row tag")
+    p.add_argument("--repeated", action="append", default=[], help="XML child element always read as an array, repeatable")
     p.add_argument("--multiline", action="store_true", help="one JSON document per file")
     p.add_argument("--rule", choices=sorted(FEED_RULES), help="feed rule to apply")
     p.add_argument("--schema", help="declared JSON record schema as DDL (skips schema inference)")
@@ -63,6 +64,7 @@ def main(argv: list[str] | None = None) -> int:
         multiline=args.multiline,
         rule=args.rule,
         schema=args.schema,
+        repeated=tuple(args.repeated),
     )
     load_time = dt.datetime.fromisoformat(args.load_time) if args.load_time else None
     if load_time is not None and load_time.tzinfo is None:

@@ -48,6 +48,7 @@ class FeedSpec:
     rule: str | None = None
     drop_damaged: bool = False
     schema: str | None = None
+    repeated: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -127,6 +128,7 @@ def build_batch(spark: SparkSession, spec: FeedSpec, uris: list[str], load_time:
         multiline=spec.multiline,
         schema=spec.schema,
         drop_damaged=spec.drop_damaged,
+        repeated=spec.repeated,
     )
     df = df.withColumn(spec.stamp_column, stamp_column(load_time, spec.stamp_grain))
     return apply_feed_rule(df, spec.rule, spec.stamp_column)

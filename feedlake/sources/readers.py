@@ -180,18 +180,23 @@ def _element_text_schema(dtype: DataType, attribute_prefix: str = "_", value_tag
     return StringType()
 
 
-def read_xml(spark: SparkSession, uris: Sequence[str], row_tag: str | None) -> DataFrame:
+def read_xml(spark: SparkSession, uris: Sequence[str], row_tag: str | None, repeated: Sequence[str] = ()) -> DataFrame:
     """One row per ``row_tag`` element of every file (plain and gzip alike).
 
     Attributes become ``_name`` columns with inferred types; element text
     stays text exactly as written (unescaped), text beside attributes is
-    ``_VALUE``, and repeated child elements become arrays.
+    ``_VALUE``, and repeated child elements become arrays. Child elements
+    named in ``repeated`` are arrays even in a batch where each occurs once.
     """
     if not row_tag:
         raise ValueError("reading XML needs a row tag")
     reader = spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
-    inferred = reader.load(list(uris)).schema
-    return reader.schema(_element_text_schema(inferred)).load(list(uris))
+    inferred = _element_text_schema(reader.load(list(uris)).schema)
+    fields = [
+        StructField(f.name, ArrayType(f.dataType, True), True) if f.name in repeated and not isinstance(f.dataType, ArrayType) else f
+        for f in inferred.fields
+    ]
+    return reader.schema(StructType(fields)).load(list(uris))
 
 
 def read_avro(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
@@ -218,6 +223,7 @@ def read_files(
     multiline: bool = False,
     schema: StructType | str | None = None,
     drop_damaged: bool = False,
+    repeated: Sequence[str] = (),
 ) -> DataFrame:
     """Read ``uris`` with the reader ``file_type`` names; all files become one DataFrame."""
     fmt = base_format(file_type)
@@ -230,7 +236,7 @@ def read_files(
     if fmt == "avro":
         return read_avro(spark, uris)
     if fmt == "xml":
-        return read_xml(spark, uris, row_tag)
+        return read_xml(spark, uris, row_tag, repeated)
     if multiline:
         return read_json_multiline(spark, uris)
     return read_json_lines(spark, uris, schema, drop_damaged)

@@ -122,6 +122,10 @@ def test_xml_reads_every_file_plain_and_gzip(spark, tmp_path):
     assert row.n._VALUE == "5" and row.n._u == "k" and list(row.tag) == ["a", "b"] and row.t == " padded "
     with pytest.raises(ValueError):
         readers.read_files(spark, [a], "xml")
+    single = put(str(tmp_path), "2024/11/24/c.xml", '<r><item id="3"><tag>only</tag></item></r>')
+    assert readers.read_files(spark, [single], "xml", row_tag="item").schema["tag"].dataType.simpleString() == "string"
+    forced = readers.read_files(spark, [single], "xml", row_tag="item", repeated=("tag",))
+    assert [list(r.tag) for r in forced.collect()] == [["only"]]
 
 
 def test_parquet_and_avro_round_trip(spark, tmp_path):

@@ -252,3 +252,17 @@ def test_catchup_in_chunks_equals_one_load(spark, tmp_path):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     history = FeedTable(spark, chunked.table, chunked.location, chunked.stamp_column).history()
     assert [r.n_files for r in history.orderBy("load_id").collect()] == [6, 6, 6]
+
+
+def test_command_line_load(spark, tmp_path, capsys):
+    from feedlake.__main__ import main
+
+    store = str(tmp_path / "store")
+    put(store, "events/2024/11/14/a.json", event_line(1, 1731542400) + "\n" + event_line(2, 1731542401) + "\n")
+    args = ["--store-root", store, "--root", "events", "--period", "2024/11/14", "--file-type", "json", "--table", "t.cli",
+            "--location", str(tmp_path / "cli"), "--rule", "threat_event", "--load-time", "2024-12-01T10:37:12"]
+    assert main(args) == 0
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert (out["status"], out["n_files"], out["n_rows"]) == ("created", 1, 2)
+    assert main(args[:-2] + ["--mode", "merge"]) == 2
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"status": "refused", "reason": "bad_mode"}

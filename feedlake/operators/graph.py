@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from feedlake.session import checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its connected component.
@@ -30,8 +28,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     checkpoint_dir(nodes.sparkSession)
     ids = nodes.select("id").distinct()
-    # Both directions of every edge, plus a self-loop per node, so the smallest
-    # label over a node's in-edges already includes its own.
+    # Both directions of every edge, plus a self-loop per node: the smallest label
+    # over a node's in-edges then includes its own, which the loop also carries along.
     both = (
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -39,24 +37,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    labels = ids.withColumn("label", F.col("id")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        hooked = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy(F.col("src").alias("id")).agg(
-            F.min("label").alias("label")
-        )
-        jumped = (
-            hooked.alias("a")
-            .join(hooked.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-            .select(F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-            .checkpoint()
+    state = both.where("src = dst").select(F.col("src").alias("id"), F.col("src").alias("label"))
+    while True:
+        hooked = (
+            both.join(state.select(F.col("id").alias("dst"), "label"), "dst")
+            .groupBy(F.col("src").alias("id"))
+            .agg(F.min("label").alias("near"), F.max(F.when(F.col("src") == F.col("dst"), F.col("label"))).alias("old"))
         )
-        changed = jumped.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
-    return labels.withColumnRenamed("label", "component")
+        jumps = hooked.select(F.col("id").alias("near"), F.col("near").alias("further"))
+        state = hooked.join(jumps, "near", "left").select("id", F.least("near", "further").alias("label"), "old").checkpoint()
+        if state.where(F.col("label") != F.col("old")).isEmpty():
+            return state.select("id", F.col("label").alias("component"))
 
 
 def with_component_size(labels: DataFrame) -> DataFrame:
@@ -84,7 +75,8 @@ def chain_roots(nodes: DataFrame) -> DataFrame:
         .withColumn("root", F.coalesce("anc", "id"))
         .checkpoint()
     )
-    for _ in range(MAX_ROUNDS):
+    # Each round doubles the distance covered, so 64 rounds reach the root of any chain without a cycle.
+    for _ in range(64):
         up = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("d2"), F.col("root").alias("root2"))
         nxt = (
             state.join(up, "anc", "left")
@@ -96,10 +88,7 @@ def chain_roots(nodes: DataFrame) -> DataFrame:
             )
             .checkpoint()
         )
-        pending = nxt.where(F.col("anc").isNotNull()).limit(1).count()
         state = nxt
-        if pending == 0:
-            break
-    else:
-        raise RuntimeError(f"parent chains did not resolve in {MAX_ROUNDS} rounds")
-    return state.select("id", "depth", "root")
+        if nxt.where(F.col("anc").isNotNull()).isEmpty():
+            return state.select("id", "depth", "root")
+    raise ValueError("parent links form a cycle")

@@ -14,20 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.texts import ROWS
+from feedlake.llm.texts import ROWS, words
 from feedlake.session import read_table
 
 #: Characters of benchmark text whose patterns a task holds at once; larger benchmarks are searched in several blocks.
 BLOCK_CHARS = 4_000_000
 
-#: Bytes that part words, as blanks, and A-Z in lower case; all bytes of non-ASCII characters belong to words.
-_WORD_BYTES = bytes(c if chr(c) in "0123456789abcdefghijklmnopqrstuvwxyz" or c > 127 else 32 for c in bytes(range(256)).lower())
-
-
-def words(text: str | None) -> list[bytes]:
-    """The words of a text: runs of ASCII letters and digits and of any non-ASCII characters, A-Z in lower case."""
-    return (text or "").encode().translate(_WORD_BYTES).split()
-
 
 class Patterns:
     """Shift table and buckets for patterns of one length."""

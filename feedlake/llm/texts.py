@@ -20,10 +20,10 @@ def map_column(docs: DataFrame, column: str, function: Callable[[list[Any]], lis
 
     All other columns of ``docs`` pass through; ``added`` must not clash with them.
     """
-    names = [part.split()[0] for part in added.replace(", ", ",").split(",")]
     kept = [c for c in docs.columns if c != column]
     fields = docs.select(*(f"`{c}`" for c in kept)).schema
     empty = docs.sparkSession.createDataFrame([], added).schema
+    names = empty.names
     schema = type(fields)([*fields.fields, *empty.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$"
+_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}(:[0-9]{2}.*)?)?$"
 _ISO_TIMESTAMP = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
@@ -38,6 +38,12 @@ def parse_date(c: str | Column) -> Column:
     return F.when(t.rlike(_DATE_PREFIX), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
 
 
+def leading_date(c: str | Column) -> Column:
+    """Calendar date of text that starts ``yyyy-MM-dd``, whatever follows; NULL for other text and impossible dates."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+
+
 def epoch_to_timestamp(c: str | Column) -> Column:
     """Epoch seconds held as text to a timestamp.
 

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from feedlake.functions.shapes import nested_to_json, pin_string_array, q, rename_nested_field, scalars_to_string, unwrap_struct
-from feedlake.functions.times import epoch_to_timestamp, parse_date, parse_timestamp
+from feedlake.functions.times import epoch_to_timestamp, leading_date, parse_timestamp
 
 Rule = Callable[[DataFrame, str], DataFrame]
 
@@ -33,7 +33,7 @@ def threat_event_rule(df: DataFrame, stamp_column: str) -> DataFrame:
     out = scalars_to_string(out, exclude=[stamp_column])
     fixes = {}
     if "date" in out.columns:
-        fixes["date"] = parse_date("date")
+        fixes["date"] = leading_date("date")
     for c in ("timestamp", "publish_timestamp"):
         if c in out.columns:
             fixes[c] = epoch_to_timestamp(c)

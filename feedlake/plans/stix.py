@@ -11,7 +11,7 @@ from feedlake.plans import sqlparts as _s
 from feedlake.session import read_table
 
 # One comparison of a STIX pattern: [object-type:property = 'value'].
-COMPARISON_PATTERN = r"\[([A-Za-z0-9_-]+):([^\]]+?)\s*=\s*'((?:[^'\\]|\\.)*)'\s*\]"
+COMPARISON_PATTERN = r"\[([A-Za-z0-9_-]+):([^\]]+?)\s*=\s*'([^'\\]*+(?:\\.[^'\\]*+)*+)'\s*\]"
 
 
 def latest_objects(objects: DataFrame, files: DataFrame) -> DataFrame:

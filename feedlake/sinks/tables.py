@@ -19,9 +19,11 @@ multi-writer commits: one writer per table at a time.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import re
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -72,34 +74,44 @@ def _history_arrow_schema():
     )
 
 
+def _key_mark(batch_key: str | None) -> str:
+    """A short mark of a batch key for file names; random without a key."""
+    return hashlib.sha256(batch_key.encode()).hexdigest()[:16] if batch_key else uuid.uuid4().hex[:16]
+
+
 def _write_history_row(location: str, record: "LoadRecord") -> None:
     """Append one history row as its own Parquet file.
 
     The row is written under a hidden name (readers skip names starting with
     ``_``) and then renamed into place, so a reader never sees half a file.
     """
-    import uuid
-
     import pyarrow as pa
     import pyarrow.parquet as pq
     from pyarrow import fs
 
     filesystem, folder = fs.FileSystem.from_uri(location)
     filesystem.create_dir(folder, recursive=True)
-    name = f"load-{record.load_id:010d}-{uuid.uuid4().hex[:8]}.parquet"
+    name = f"load-{record.load_id:010d}-{_key_mark(record.batch_key)}.parquet"
     table = pa.Table.from_pylist([dict(record.__dict__)], schema=_history_arrow_schema())
     pq.write_table(table, f"{folder}/_{name}", filesystem=filesystem)
     filesystem.move(f"{folder}/_{name}", f"{folder}/{name}")
 
 
-def _read_history_rows(location: str) -> list[dict]:
-    """All history rows, in load order (hidden in-progress files are skipped)."""
-    import pyarrow.dataset as ds
+def _history_names(location: str) -> list[str]:
+    """Names of the history's files in load order; in-progress files are left out."""
+    from pyarrow import fs
+
+    filesystem, folder = fs.FileSystem.from_uri(location)
+    names = (info.base_name for info in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True)))
+    return sorted(n for n in names if n.startswith("load-"))
+
+
+def _read_history_row(location: str, name: str) -> dict:
+    import pyarrow.parquet as pq
     from pyarrow import fs
 
     filesystem, folder = fs.FileSystem.from_uri(location)
-    rows = ds.dataset(folder, filesystem=filesystem, format="parquet", schema=_history_arrow_schema()).to_table().to_pylist()
-    return sorted(rows, key=lambda r: r["load_id"])
+    return pq.read_table(f"{folder}/{name}", filesystem=filesystem).to_pylist()[0]
 
 
 class SchemaConflictError(ValueError):
@@ -135,7 +147,7 @@ class FeedTable:
         self.name = name
         self.location = location.rstrip("/")
         self.stamp_column = stamp_column
-        self._history_cache: list | None = None
+        self._latest_row: dict | None = None
 
     # ----------------------------------------------------------------- history
     @property
@@ -148,31 +160,29 @@ class FeedTable:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_location)
 
-    def _history_rows(self) -> list:
-        if self._history_cache is None:
-            if not path_exists(self.history_location):
-                return []
-            # The history is one small row per load; the driver reads it to pick the schema.
-            self._history_cache = _read_history_rows(self.history_location)
-        return self._history_cache
+    def _latest(self) -> dict | None:
+        """The newest history row: the only one that a load needs, however long the history is."""
+        if self._latest_row is None:
+            names = _history_names(self.history_location)
+            self._latest_row = _read_history_row(self.history_location, names[-1]) if names else None
+        return self._latest_row
 
     def refresh(self) -> None:
-        """Forget the cached history, so the next call re-reads what other writers committed."""
-        self._history_cache = None
+        """Forget the cached history row, so the next call re-reads what other writers committed."""
+        self._latest_row = None
 
     def exists(self) -> bool:
-        return bool(self._history_rows())
+        return self._latest() is not None
 
     def schema(self) -> StructType | None:
         """The table schema recorded by the latest completed load, or None for a missing table."""
-        rows = self._history_rows()
-        if not rows:
-            return None
-        return StructType.fromJson(json.loads(rows[-1]["schema_json"]))
+        latest = self._latest()
+        return StructType.fromJson(json.loads(latest["schema_json"])) if latest else None
 
     def has_batch(self, batch_key: str) -> bool:
         """True when a load with this key (for example a stream micro-batch) already completed."""
-        return any(r["batch_key"] == batch_key for r in self._history_rows())
+        ending = f"-{_key_mark(batch_key)}.parquet"
+        return any(n.endswith(ending) for n in _history_names(self.history_location))
 
     # ------------------------------------------------------------------- reads
     def read(self) -> DataFrame:
@@ -180,7 +190,7 @@ class FeedTable:
         schema = self.schema()
         if schema is None:
             raise ValueError(f"table {self.name} does not exist at {self.location}")
-        df = self.spark.read.schema(schema).option("basePath", self.location).parquet(self.location)
+        df = self.spark.read.schema(schema).option("basePath", self.location).option("timeZone", "UTC").parquet(self.location)
         return df.select(*[F.col(f"`{c}`") for c in schema.fieldNames()])
 
     # ------------------------------------------------------------------ writes
@@ -207,7 +217,10 @@ class FeedTable:
         A missing table is created whatever the mode. ``append`` adds the batch's
         rows (a rerun adds them again); ``overwrite`` replaces only the stamp
         partitions present in the batch, so an empty batch changes nothing.
-        Conflicting types raise :class:`SchemaConflictError` before anything is written.
+        A batch with a ``batch_key`` is appended once: repeated after a stop at
+        any point, it leaves the same rows. Conflicting types raise
+        :class:`SchemaConflictError` before anything is written, unless the
+        column fits the table's type without loss (as one holding only nulls).
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}, got {mode!r}")
@@ -216,22 +229,74 @@ class FeedTable:
         started = time.monotonic()
         merged, conflicts = self.plan_schema(batch)
         if conflicts:
-            raise SchemaConflictError(self.name, conflicts)
-        creating = not self.exists()
+            batch = self._with_table_types(batch, conflicts)
+            merged, _ = self.plan_schema(batch)
         observed = Observation(f"load-{self.name}-{time.time_ns()}")
-        aligned = batch.to(merged).observe(observed, F.count(F.lit(1)).alias("n_rows"))
-        writer = aligned.write.format("parquet").partitionBy(self.stamp_column)
-        if mode == "overwrite" and not creating:
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        aligned = batch.to(merged)
+        counted = aligned.observe(observed, F.count(F.lit(1)).alias("n_rows"))
+        if batch_key and mode == "append":
+            fresh = self._append_once(counted, _key_mark(batch_key))
+            n_rows = int(observed.get.get("n_rows", 0)) if fresh else aligned.count()
         else:
-            writer = writer.mode("append")
-        writer.save(self.location)
-        n_rows = int(observed.get.get("n_rows", 0))
+            writer = self._writer(counted).mode(mode)
+            if mode == "overwrite":
+                # Also without a history row: an earlier run may have stopped just before writing it.
+                writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.save(self.location)
+            n_rows = int(observed.get.get("n_rows", 0))
         return self._record(mode, n_files, n_rows, stamp, time.monotonic() - started, merged, batch_key)
 
+    def _writer(self, df: DataFrame):
+        # Stamps in folder names are UTC, whatever the session's time zone.
+        return df.write.format("parquet").partitionBy(self.stamp_column).option("timeZone", "UTC")
+
+    def _append_once(self, df: DataFrame, mark: str) -> bool:
+        """Write the rows aside, then move the files into the table under names that carry the batch's mark.
+
+        Once written aside, a batch is complete, and a repeated run only moves
+        what is still there. Returns whether this run wrote the rows.
+        """
+        from pyarrow import fs
+
+        aside = f"{self.location}/_batches/{mark}"
+        fresh = not path_exists(f"{aside}/_SUCCESS")
+        if fresh:
+            self._writer(df).mode("overwrite").save(aside)
+        filesystem, source = fs.FileSystem.from_uri(aside)
+        _, target = fs.FileSystem.from_uri(self.location)
+        for info in filesystem.get_file_info(fs.FileSelector(source, recursive=True)):
+            if info.type == fs.FileType.File and info.extension == "parquet":
+                folder = f"{target}/{info.path[len(source) + 1 :].rpartition('/')[0]}"
+                filesystem.create_dir(folder, recursive=True)
+                filesystem.move(info.path, f"{folder}/{mark}-{info.base_name}")
+        return fresh
+
+    def _with_table_types(self, batch: DataFrame, conflicts: list[TypeConflict]) -> DataFrame:
+        """Give conflicting columns the table's types if no value changes by it; else refuse the batch.
+
+        A column without any value, or with empty arrays only, is read as text;
+        it says nothing against the table's type.
+        """
+        schema = self.schema()
+        same = F.lit(True)
+        plain = lambda name, col: F.to_json(F.parse_json(F.to_json(F.struct(col.alias(name)))))
+        for field in schema.fields:
+            if field.name not in batch.columns:
+                continue
+            if not merge_schemas(StructType([field]), StructType([batch.schema[field.name]]))[1]:
+                continue
+            own = F.col(f"`{field.name}`")
+            read = F.from_json(F.to_json(F.struct(own.alias(field.name))), StructType([field]))[field.name]
+            same &= plain(field.name, read).eqNullSafe(plain(field.name, own))
+            batch = batch.withColumn(f"_typed_{field.name}", read)
+        if not batch.where(~same).isEmpty():
+            raise SchemaConflictError(self.name, conflicts)
+        typed = {c.removeprefix("_typed_"): c for c in batch.columns if c.startswith("_typed_")}
+        return batch.select(*(F.col(f"`{typed.get(c, c)}`").alias(c) for c in batch.columns if c not in typed.values()))
+
     def _record(self, mode, n_files, n_rows, stamp, seconds, schema, batch_key) -> LoadRecord:
-        rows = self._history_rows()
-        load_id = (max(r["load_id"] for r in rows) + 1) if rows else 1
+        latest = self._latest()
+        load_id = latest["load_id"] + 1 if latest else 1
         record = LoadRecord(
             table_name=self.name,
             load_id=load_id,

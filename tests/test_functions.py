@@ -192,3 +192,15 @@ def test_folder_periods_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [(r.s, r.d) for r in rows] == [(1732424400, dt.date(2024, 11, 24)), (1732406400, dt.date(2024, 11, 24))]
+
+
+def test_dates_need_a_time_behind_them_and_long_patterns_parse(spark):
+    from feedlake.functions.times import leading_date, parse_date
+    from feedlake.plans.stix import COMPARISON_PATTERN
+
+    texts = ["2024-11-23", "2024-11-23 nope", "2024-11-23T10:00:00Z", "2024-11-23Z", "2024-11-23 10:00"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_date("t").alias("a"), leading_date("t").alias("b")).collect()
+    assert {r.t for r in rows if r.a} == {texts[0], texts[2], texts[4]} and all(r.b for r in rows)
+    pattern = "[url:value = '" + "a\\'" * 20000 + "']"
+    found = spark.createDataFrame([(pattern,)], "p string").select(F.length(F.regexp_extract("p", COMPARISON_PATTERN, 3))).first()[0]
+    assert found == 60000

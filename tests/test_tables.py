@@ -138,3 +138,59 @@ def test_latest_load_is_none_only_for_missing_or_empty_history(spark, tmp_path):
     names = spark.createDataFrame([("t.one",), ("t.none",)], "table_name string")
     got = {r.table_name: r.load_id for r in latest_load(table.history(), names).collect()}
     assert got == {"t.one": 1, "t.none": None}
+
+
+def stopped_before_history(monkeypatch, write):
+    """Run ``write`` so that it fails after its data and before its history row, as a stopped job would."""
+    from feedlake.sinks import tables
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "_write_history_row", stop)
+        with pytest.raises(KeyboardInterrupt):
+            write()
+
+
+def test_overwrite_repeated_after_a_stop(spark, tmp_path, monkeypatch):
+    batch = stamped(spark.createDataFrame([(1,), (2,)], "id int"), "2024-12-01")
+    write = lambda: FeedTable(spark, "t.stop", str(tmp_path / "t"), STAMP).write(batch, "overwrite")
+    stopped_before_history(monkeypatch, write)
+    assert write().n_rows == 2
+    assert ids(FeedTable(spark, "t.stop", str(tmp_path / "t"), STAMP)) == ["1", "2"]
+
+
+def test_keyed_append_repeated_after_a_stop(spark, tmp_path, monkeypatch):
+    table = FeedTable(spark, "t.once", str(tmp_path / "t"), STAMP)
+    table.write(stamped(spark.createDataFrame([(0,)], "id int"), "2024-12-01"), "append")
+    batch = stamped(spark.range(1, 9).selectExpr("cast(id as int) id").repartition(3), "2024-12-01")
+    write = lambda: FeedTable(spark, "t.once", str(tmp_path / "t"), STAMP).write(batch, "append", batch_key="b#1")
+    stopped_before_history(monkeypatch, write)
+    assert write().n_rows == 8
+    table.refresh()
+    assert table.has_batch("b#1") and not table.has_batch("b#2")
+    assert ids(table) == [str(i) for i in range(9)]
+
+
+def test_columns_without_values_take_the_table_type(spark, tmp_path):
+    table = FeedTable(spark, "t.null", str(tmp_path / "t"), STAMP)
+    full = "id int, r struct<b:int,a:string>, l array<struct<x:bigint>>"
+    table.write(stamped(spark.createDataFrame([(1, (1, "a"), [(5,)])], full), "2024-12-01"))
+    # JSON inference takes a column without values for text.
+    table.write(stamped(spark.createDataFrame([(2, None, []), (3, None, None)], "id int, r string, l array<string>"), "2024-12-02"))
+    rows = {r.id: r for r in table.read().collect()}
+    assert rows[2].l == [] and rows[3].l is None and rows[2].r is None and rows[1].l[0].x == 5
+    with pytest.raises(SchemaConflictError):
+        table.write(stamped(spark.createDataFrame([(4, None, ["word"])], "id int, r string, l array<string>"), "2024-12-03"))
+
+
+def test_hour_stamps_do_not_depend_on_the_session_zone(spark, tmp_path):
+    table = FeedTable(spark, "t.zone", str(tmp_path / "t"), STAMP)
+    table.write(spark.createDataFrame([(1,)], "id int").withColumn(STAMP, F.timestamp_seconds(F.lit(1733040000))))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+        assert table.read().select(F.unix_timestamp(STAMP)).first()[0] == 1733040000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

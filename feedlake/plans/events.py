@@ -24,20 +24,26 @@ from feedlake.session import read_table
 # ---------------------------------------------------------------- current state
 
 # Version ranking: newest timestamp, later file, greater path, more attributes,
-# greater title, then (for versions that tie on all of those) the greater
-# joined attribute values, so the choice never depends on row order.
+# greater title, greater attribute values one by one, and last the greater event
+# field by field, so the choice never depends on row order.
 _EVENT_ORDER = ["version_ts", "modified_at", "path", "n_attributes", "info", "attr_key"]
 
 
-def event_rows(events: DataFrame, files: DataFrame) -> DataFrame:
-    """Event rows with a non-null id, their file's path, feed and arrival time, and ranking columns."""
+def event_rows(events: DataFrame, files: DataFrame, lists: bool = True) -> DataFrame:
+    """Event rows with a non-null id, their file's path, feed and arrival time, and ranking columns.
+
+    Without ``lists``, ``event`` holds only the fields before ``Attribute``:
+    they decide among themselves which event is greater.
+    """
+    fields = events.schema["Event"].dataType.names
+    head = fields if lists or "Attribute" not in fields else fields[: fields.index("Attribute")]
     ev = events.where(F.col("Event.id").isNotNull()).select(
         F.col("Event.id").alias("event_id"),
         epoch_to_timestamp(F.col("Event.timestamp")).alias("version_ts"),
         F.coalesce(F.size("Event.Attribute"), F.lit(0)).cast("long").alias("n_attributes"),
         F.col("Event.info").alias("info"),
-        F.array_join(F.transform("Event.Attribute", lambda a: F.coalesce(a["value"], F.lit(""))), "|").alias("attr_key"),
-        F.col("Event").alias("event"),
+        F.col("Event.Attribute.value").alias("attr_key"),
+        F.col("Event").alias("event") if head == fields else F.struct(*(F.col(f"Event.`{f}`").alias(f) for f in head)).alias("event"),
         "file_id",
     )
     return ev.join(files.select("file_id", "path", "feed", "modified_at"), "file_id")
@@ -54,17 +60,18 @@ def merge_events(state: DataFrame | None, new: DataFrame) -> DataFrame:
     return merge_partials(state, new, "event_id", "path")
 
 
-def current_events(events: DataFrame, files: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def current_events(events: DataFrame, files: DataFrame, state: DataFrame | None = None, lists: bool = True) -> DataFrame:
     """One row per event id: its newest version and how many rows carried the id.
 
     Versions rank by ``Event.timestamp`` (epoch seconds; unreadable ranks
     lowest), then later file arrival, greater path, more attributes, greater
     title. Columns: event_id, version_ts, path, feed, org_name, info,
-    n_attributes, n_rows, event (the kept ``Event`` struct).
+    n_attributes, n_rows, event (the kept ``Event`` struct; without ``lists``
+    only its fields before ``Attribute``, which saves reading the lists).
     """
     if state is None:
         # Whole input at once: one shuffle, newest version and row count per id, combined map-side.
-        cur = latest_by_key(event_rows(events, files), "event_id", _EVENT_ORDER, ["feed", "event"], count_name="n_rows")
+        cur = latest_by_key(event_rows(events, files, lists), "event_id", _EVENT_ORDER, ["feed", "event"], count_name="n_rows")
     else:
         cur = current_versions(merge_events(state, event_partials(events, files)), "event_id")
     b = F.col(BEST)
@@ -83,7 +90,7 @@ def current_events(events: DataFrame, files: DataFrame, state: DataFrame | None
 
 def upsert_current_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-state table of events: newest version per event id."""
-    cur = current_events(read_table(spark, tables_dir, "threat_events"), read_table(spark, tables_dir, "landing_files"))
+    cur = current_events(read_table(spark, tables_dir, "threat_events"), read_table(spark, tables_dir, "landing_files"), lists=False)
     return cur.select("event_id", "version_ts", "path", "org_name", "info", "n_attributes", "n_rows")
 
 
@@ -148,12 +155,12 @@ def attribute_type_daily_counts(spark: SparkSession, tables_dir: str) -> DataFra
 def indicator_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct indicators of current events: first/last seen, events and organisations reporting each."""
     flat = _flat(spark, tables_dir).where(F.col("value_norm").isNotNull())
-    return flat.groupBy("attr_type", "value_norm").agg(
-        F.min("version_ts").alias("first_seen"),
-        F.max("version_ts").alias("last_seen"),
-        F.countDistinct("event_id").alias("n_events"),
-        F.countDistinct("org_name").alias("n_orgs"),
-        F.coalesce(F.bool_or("to_ids"), F.lit(False)).alias("to_ids"),
+    seen = lambda first, last: (F.min(first).alias("first_seen"), F.max(last).alias("last_seen"), F.bool_or("to_ids").alias("to_ids"))
+    # An event has one organisation, so events can be counted per organisation first.
+    per_event = flat.groupBy("attr_type", "value_norm", "org_name", "event_id").agg(*seen("version_ts", "version_ts"))
+    per_org = per_event.groupBy("attr_type", "value_norm", "org_name").agg(F.count(F.lit(1)).alias("n"), *seen("first_seen", "last_seen"))
+    return per_org.groupBy("attr_type", "value_norm").agg(*seen("first_seen", "last_seen"), F.sum("n").alias("n_events"), F.count("org_name").alias("n_orgs")).select(
+        "attr_type", "value_norm", "first_seen", "last_seen", "n_events", "n_orgs", F.coalesce("to_ids", F.lit(False)).alias("to_ids")
     )
 
 
@@ -271,7 +278,7 @@ def _delays(df: DataFrame) -> DataFrame:
 
 def event_publication_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per organisation: how long current event versions took from their timestamp to publication."""
-    cur = current_events(read_table(spark, tables_dir, "threat_events"), read_table(spark, tables_dir, "landing_files"))
+    cur = current_events(read_table(spark, tables_dir, "threat_events"), read_table(spark, tables_dir, "landing_files"), lists=False)
     d = _delays(cur).select("org_name", "delay")
     q = nearest_rank_quantiles(d, "org_name", "delay", {"p50": 0.5, "p90": 0.9})
     return q.select(

@@ -50,10 +50,14 @@ def noise_port_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scans = noise_rows(spark, tables_dir).select(
         "ip_norm", "classification", F.explode("raw_data.scan").alias("s")
     )
-    return scans.groupBy(F.col("s.port").alias("port"), F.col("s.protocol").alias("protocol")).agg(
-        F.countDistinct("ip_norm").alias("n_ips"),
-        F.count(F.lit(1)).alias("n_elements"),
-        F.countDistinct(F.when(F.col("classification") == "malicious", F.col("ip_norm"))).alias("n_malicious_ips"),
+    # An address counts once per port, however often it came.
+    per_ip = scans.groupBy(F.col("s.port").alias("port"), F.col("s.protocol").alias("protocol"), "ip_norm").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col("classification") == "malicious").alias("malicious")
+    )
+    return per_ip.groupBy("port", "protocol").agg(
+        F.count("ip_norm").alias("n_ips"),
+        F.sum("n").alias("n_elements"),
+        F.count_if(F.col("malicious") & F.col("ip_norm").isNotNull()).alias("n_malicious_ips"),
     )
 
 

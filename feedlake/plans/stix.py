@@ -50,20 +50,16 @@ def stix_latest_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select("id", "type", "modified_ts", "name", "bundle_id", "n_versions")
 
 
+def stix_comparisons(indicators: DataFrame) -> DataFrame:
+    """One row per comparison in ``pattern``: ``object_type, property, value`` beside the other columns."""
+    group = lambda i, name: F.regexp_extract_all("pattern", F.lit(COMPARISON_PATTERN), i).alias(name)
+    zipped = F.arrays_zip(group(1, "object_type"), group(2, "property"), group(3, "value"))
+    return indicators.where(F.col("pattern").isNotNull()).select("*", F.inline(zipped)).drop("pattern")
+
+
 def stix_indicator_observables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observable values named by indicator patterns, one distinct row per comparison."""
-    ind = read_table(spark, tables_dir, "stix_objects").where((F.col("type") == "indicator") & F.col("pattern").isNotNull())
-    parts = ind.select(
-        "id",
-        F.arrays_zip(
-            F.regexp_extract_all("pattern", F.lit(COMPARISON_PATTERN), 1).alias("object_type"),
-            F.regexp_extract_all("pattern", F.lit(COMPARISON_PATTERN), 2).alias("property"),
-            F.regexp_extract_all("pattern", F.lit(COMPARISON_PATTERN), 3).alias("value"),
-        ).alias("c"),
-    )
-    return parts.select("id", F.explode("c").alias("c")).select(
-        "id", F.col("c.object_type").alias("object_type"), F.col("c.property").alias("property"), F.col("c.value").alias("value")
-    ).distinct()
+    return stix_comparisons(read_table(spark, tables_dir, "stix_objects").where("type = 'indicator'").select("id", "pattern")).distinct()
 
 
 def stix_relationship_edges(spark: SparkSession, tables_dir: str) -> DataFrame:

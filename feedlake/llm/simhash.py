@@ -5,7 +5,8 @@ documents form groups. Candidates come from an embedding: each fingerprint maps
 to the number of set bits in each of its 16 segments of four bits. Two
 fingerprints differ in at least as many bits as the Manhattan distance of these
 points, so linked ones lie within two steps on the grid and share a grid cell
-one step from both. Fingerprints that share no cell with another are done.
+one step from both. Fingerprints that share no cell with another are done; the
+rest meet a second grid, over other segments.
 
 The rest are verified exactly in the same way, on the bits themselves: two
 fingerprints differ in at most two bits if and only if some fingerprint is at
@@ -56,6 +57,15 @@ def segment_counts(fingerprint: Column) -> Column:
     return bit(0) + bit(1) + bit(2) + bit(3)
 
 
+def _share_a_cell(fingerprints: DataFrame, point: Column) -> DataFrame:
+    """Fingerprints whose point lies within one step of a grid cell that another's point is as near to."""
+    steps = [0, *(sign << (4 * i) for i in range(16) for sign in (1, -1))]
+    near = F.array(*(F.col("point") + F.lit(s) for s in steps))
+    cells = fingerprints.select("fingerprint", point.alias("point")).select("fingerprint", F.explode(near).alias("cell"))
+    crowded = cells.groupBy("cell").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a != b").select("cell")
+    return cells.join(crowded, "cell", "left_semi").select("fingerprint").distinct()
+
+
 def link_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Components of distinct fingerprints (column ``fingerprint``) linked at ``max_bits`` or fewer differing bits.
 
@@ -63,12 +73,11 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
-    steps = [0, *(sign << (4 * i) for i in range(16) for sign in (1, -1))]
-    near = [F.col("point") + F.lit(s) for s in steps]
-    point = segment_counts(F.col("fingerprint"))
-    cells = fingerprints.select("fingerprint", point.alias("point")).select("fingerprint", F.explode(F.array(*near)).alias("cell"))
-    crowded = cells.groupBy("cell").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a != b").select("cell")
-    candidates = cells.join(crowded, "cell", "left_semi").select("fingerprint").distinct()
+    candidates = fingerprints.select("fingerprint")
+    for turn in (0, 2):
+        # Turned by half a segment, the bits form other segments: few fingerprints meet by chance in both grids.
+        turned = F.shiftleft("fingerprint", turn).bitwiseOR(F.shiftrightunsigned("fingerprint", 64 - turn)) if turn else F.col("fingerprint")
+        candidates = _share_a_cell(candidates, segment_counts(turned)).checkpoint()
 
     flips = [F.lit(0), *(F.lit(1 << i) for i in range(63)), F.lit(-(2**63))]
     balls = candidates.select("fingerprint", F.explode(F.array(*(F.col("fingerprint").bitwiseXOR(f) for f in flips))).alias("middle"))

@@ -7,7 +7,7 @@ on the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlake.plans.noise import noise_with_folders
 from feedlake.plans.vulns import current_vulnerabilities
-from feedlake.session import read_table
+from feedlake.session import read_table, work_dir
 
 NOISE_LABELS = ("malicious", "benign")
 
@@ -65,8 +65,11 @@ def noise_classifier(spark: SparkSession, tables_dir: str, cutoff: str = "2024-1
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(rows.where(F.col("day") >= F.lit(cutoff).cast("date")).select("ip_norm", "tokens"))
+    # A fitted regression holds on to its session, which tasks can't receive once a
+    # table was written in it; the stored model doesn't.
+    path = work_dir(spark, "noise-classifier")
+    pipeline.fit(train).write().save(path)
+    scored = PipelineModel.load(path).transform(rows.where(F.col("day") >= F.lit(cutoff).cast("date")).select("ip_norm", "tokens"))
     per_ip = scored.groupBy(F.col("ip_norm").alias("ip")).agg(
         F.avg(vector_to_array("probability")[1]).alias("p_malicious")
     )

@@ -124,9 +124,19 @@ def variant_as_text(v: Column) -> Column:
     )
 
 
+#: In JSON text, whatever comes before the next number, whole strings included, and that number.
+_UP_TO_NUMBER = r'''\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'''
+
+
 def json_text_to_string_array(text: Column) -> Column:
-    """Pin JSON text to ``array<string>`` (see :func:`to_string_array`)."""
-    return F.transform(json_array_elements(text), variant_as_text)
+    """Pin JSON text to ``array<string>`` (see :func:`to_string_array`); numbers stay as written (``1.50``)."""
+    doc = F.try_parse_json(text)
+    array = F.when(F.schema_of_variant(doc) == "STRING", F.try_variant_get(doc, "$", "string")).otherwise(text)
+    # Spark parses numbers and writes them anew, but leaves text alone: so numbers get quotes first.
+    quoted = F.regexp_replace(array, _UP_TO_NUMBER, '$1"$2"')
+    written = F.coalesce(F.from_json(quoted, "array<string>"), F.array().cast("array<string>"))
+    number = lambda v: F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.zip_with(json_array_elements(text), written, lambda v, w: F.when(number(v) & w.isNotNull(), w).otherwise(variant_as_text(v)))
 
 
 def to_string_array(c: str | Column, dtype: DataType) -> Column:

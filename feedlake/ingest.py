@@ -181,7 +181,10 @@ def ingest(
     validate(spec, period, catchup)
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
     if manifest is None:
-        manifest = list_files(spark, store_root, spec.root)
+        if catchup:
+            manifest = list_files(spark, store_root, spec.root, since=period)
+        else:
+            manifest = list_files(spark, store_root, f"{spec.root}/{period}")
     chosen = select_files(manifest, spec, period, catchup)
     if max_files_per_load:
         groups = [chosen.where(path_folder("path").isin(folders)) for folders in _folder_chunks(chosen, max_files_per_load)]

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake.sinks.schemas import TypeConflict, ddl_columns, merge_schemas, nullable
+from feedlake.stores import open_store
 
 HISTORY_DIR = "_load_history"
 WRITE_MODES = ("append", "overwrite")
@@ -45,7 +46,7 @@ def path_exists(uri: str) -> bool:
     """True when a file or folder exists at ``uri`` (any filesystem Arrow can open)."""
     from pyarrow import fs
 
-    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem, path = open_store(uri)
     return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
 
@@ -87,9 +88,8 @@ def _write_history_row(location: str, record: "LoadRecord") -> None:
     """
     import pyarrow as pa
     import pyarrow.parquet as pq
-    from pyarrow import fs
 
-    filesystem, folder = fs.FileSystem.from_uri(location)
+    filesystem, folder = open_store(location)
     filesystem.create_dir(folder, recursive=True)
     name = f"load-{record.load_id:010d}-{_key_mark(record.batch_key)}.parquet"
     table = pa.Table.from_pylist([dict(record.__dict__)], schema=_history_arrow_schema())
@@ -101,16 +101,15 @@ def _history_names(location: str) -> list[str]:
     """Names of the history's files in load order; in-progress files are left out."""
     from pyarrow import fs
 
-    filesystem, folder = fs.FileSystem.from_uri(location)
+    filesystem, folder = open_store(location)
     names = (info.base_name for info in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True)))
     return sorted(n for n in names if n.startswith("load-"))
 
 
 def _read_history_row(location: str, name: str) -> dict:
     import pyarrow.parquet as pq
-    from pyarrow import fs
 
-    filesystem, folder = fs.FileSystem.from_uri(location)
+    filesystem, folder = open_store(location)
     return pq.read_table(f"{folder}/{name}", filesystem=filesystem).to_pylist()[0]
 
 
@@ -262,8 +261,8 @@ class FeedTable:
         fresh = not path_exists(f"{aside}/_SUCCESS")
         if fresh:
             self._writer(df).mode("overwrite").save(aside)
-        filesystem, source = fs.FileSystem.from_uri(aside)
-        _, target = fs.FileSystem.from_uri(self.location)
+        filesystem, source = open_store(aside)
+        _, target = open_store(self.location)
         for info in filesystem.get_file_info(fs.FileSelector(source, recursive=True)):
             if info.type == fs.FileType.File and info.extension == "parquet":
                 folder = f"{target}/{info.path[len(source) + 1 :].rpartition('/')[0]}"

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.folders import folder_period, path_folder, path_root
+from feedlake.stores import open_store
 
 MANIFEST_SCHEMA = "path string, uri string, length bigint, modification_time timestamp"
 
@@ -26,12 +27,6 @@ _PERIOD_ANY = re.compile(r"^[0-9]+(/[0-9]+){0,3}$")
 _PERIOD_CATCHUP = re.compile(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}(/[0-9]{2})?$")
 
 
-def _fs(uri: str):
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(uri)
-
-
 def _join(base: str, rel: str) -> str:
     return base.rstrip("/") + "/" + rel.lstrip("/")
 
@@ -40,7 +35,7 @@ def _list_tree(batches: Iterator[pd.DataFrame], store_root: str) -> Iterator[pd.
     """List every file below each seed folder (runs inside a task)."""
     from pyarrow import fs
 
-    filesystem, base = _fs(store_root)
+    filesystem, base = open_store(store_root)
     base = base.rstrip("/")
     for batch in batches:
         rows = []
@@ -55,9 +50,19 @@ def _list_tree(batches: Iterator[pd.DataFrame], store_root: str) -> Iterator[pd.
         yield out
 
 
-def list_files(spark: SparkSession, store_root: str, root: str | None = None) -> DataFrame:
+def _ends_before(folder: str, root: str, since: str) -> bool:
+    """Whether a date folder (or its year or month) of ``root`` holds only periods before ``since``."""
+    parts = folder[len(root) :].strip("/").split("/")
+    return all(p.isdigit() for p in parts) and parts < since.split("/")[: len(parts)]
+
+
+def list_files(spark: SparkSession, store_root: str, root: str | None = None, since: str | None = None) -> DataFrame:
     """List every file under ``store_root/root`` at any depth, as a manifest.
 
+    ``root`` may be a feed's folder or one period of it (``feed/2024/11/23``).
+    With ``since`` (``yyyy/mm/dd`` or ``yyyy/mm/dd/hh``) years and months that
+    end before it aren't listed, nor are earlier days met on the way.
+
     Empty files and names starting with ``_`` or ``.`` are included. Folder
     levels are expanded on the driver (metadata only) until there are enough
     folders to keep every task busy, or four levels deep; each remaining
@@ -66,7 +71,7 @@ def list_files(spark: SparkSession, store_root: str, root: str | None = None) ->
     """
     from pyarrow import fs
 
-    filesystem, base = _fs(store_root)
+    filesystem, base = open_store(store_root)
     base = base.rstrip("/")
     start = root.strip("/") if root else ""
     files, seeds, frontier = [], [], [start]
@@ -81,7 +86,7 @@ def list_files(spark: SparkSession, store_root: str, root: str | None = None) ->
                 child = info.path[len(base) + 1 :]
                 if info.type == fs.FileType.File:
                     files.append((child, _join(store_root, child), info.size, info.mtime))
-                elif info.type == fs.FileType.Directory:
+                elif info.type == fs.FileType.Directory and not (since and _ends_before(child, start, since)):
                     next_frontier.append(child)
         frontier = next_frontier
     seeds = frontier

@@ -11,11 +11,15 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from feedlake.session import work_dir
+from feedlake.stores import open_store, store_address
+
 # File types a load may name, each optionally followed by ".gz".
 FORMATS = ("csv", "json", "stix", "xml", "avro", "parquet")
 
@@ -34,9 +38,30 @@ def base_format(file_type: str) -> str:
     return fmt
 
 
-def _hidden(uri: str) -> bool:
-    name = posixpath.basename(uri.rstrip("/"))
-    return name.startswith("_") or name.startswith(".")
+def _copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for uri, copy in zip(*(c.to_pylist() for c in batch.columns)):
+            (source, path), (target, to) = open_store(uri), open_store(copy)
+            target.create_dir(posixpath.dirname(to), recursive=True)
+            fs.copy_files(path, to, source_filesystem=source, destination_filesystem=target)
+        yield batch
+
+
+def visible_paths(spark: SparkSession, uris: Sequence[str]) -> dict[str, str]:
+    """For each file, in the given order, the path under which Spark's readers see it.
+
+    They leave out names that start with ``_`` or ``.``. Such files (``_tmp-x``)
+    are copied by tasks to the shared work folder under a plain name; all others
+    are read where they are.
+    """
+    hidden = [u for u in uris if posixpath.basename(u)[:1] in ("_", ".")]
+    if not hidden:
+        return {u: u for u in uris}
+    folder = work_dir(spark, "visible")
+    copies = {u: f"{folder}/{i}/copy{posixpath.basename(u)}" for i, u in enumerate(hidden)}
+    files = spark.createDataFrame(list(copies.items()), "uri string, copy string")
+    files.repartition(min(len(copies), spark.sparkContext.defaultParallelism)).mapInArrow(_copy_files, files.schema).count()
+    return {u: copies.get(u, u) for u in uris}
 
 
 def read_csv(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
@@ -51,41 +76,20 @@ def read_csv(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
         .option("enforceSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
-        .csv(list(uris))
+        .csv(list(visible_paths(spark, uris).values()))
     )
 
 
-def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Yield the lines of each file (runs inside a task, one file at a time)."""
-    import gzip
-    import io
-
-    from pyarrow import fs
+def is_json_object(line: Column) -> Column:
+    """Whether a line is one complete JSON object, with nothing before or after it but blanks.
 
-    for batch in batches:
-        for uri in batch["uri"]:
-            filesystem, path = fs.FileSystem.from_uri(uri)
-            with filesystem.open_input_stream(path, compression=None) as raw:
-                stream = gzip.GzipFile(fileobj=raw) if uri.endswith(".gz") else raw
-                text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
-                chunk = []
-                for line in text:
-                    chunk.append(line.rstrip("\r\n"))
-                    if len(chunk) >= 10000:
-                        yield pd.DataFrame({"uri": uri, "value": chunk})
-                        chunk = []
-                if chunk:
-                    yield pd.DataFrame({"uri": uri, "value": chunk})
-
-
-def read_text_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """Lines of files as ``uri, value``, including names Spark's file index hides (``_tmp-x``).
-
-    Each task streams its files in bounded chunks; gzip is decompressed on the fly.
+    Spark's JSON functions ignore what follows a complete value. So the line is
+    also tried as the only element of an array and as the only value of an
+    object: no text can close both early.
     """
-    files = spark.createDataFrame([(u,) for u in uris], "uri string")
-    files = files.repartition(max(1, min(len(uris), spark.sparkContext.defaultParallelism)))
-    return files.mapInPandas(_read_lines, "uri string, value string")
+    element = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    value = F.size(F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit("}")))) == 1
+    return F.coalesce(F.json_object_keys(line).isNotNull() & element & value, F.lit(False))
 
 
 def damaged_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
@@ -94,10 +98,13 @@ def damaged_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     Blank lines are not records and are not reported. Repeated damaged lines
     are kept.
     """
-    lines = read_text_lines(spark, uris).where(F.trim("value") != "")
-    parsed = F.try_parse_json("value")
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    return lines.where(~is_object).select("uri", F.col("value").alias("line"))
+    paths = visible_paths(spark, uris)
+    names = spark.createDataFrame([(u, store_address(p)) for u, p in paths.items()], "uri string, path string")
+    lines = spark.read.text(list(paths.values())).where((F.trim("value") != "") & ~is_json_object(F.col("value")))
+    # Spark reports paths as addresses: file:///a%20b for /a b.
+    address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(F.regexp_replace(address, "^s3[an]://", "s3://"), "^file:/+", "/")
+    return lines.select(path.alias("path"), F.col("value").alias("line")).join(names, "path").select("uri", "line")
 
 
 def read_json_lines(
@@ -107,40 +114,20 @@ def read_json_lines(
 
     Keys come out in alphabetical order; whole numbers are bigint; text is a
     timestamp only when every value is a full ISO date-time. A damaged line
-    gives NULLs and its text in ``_corrupt_record``. With ``schema`` given,
-    nothing is inferred and loosely typed values declared as text keep their
-    JSON text.
+    gives NULLs and its text in ``_corrupt_record``; with ``drop_damaged`` the
+    lines that :func:`damaged_lines` reports, and only those, give no row. With
+    ``schema`` given, nothing is inferred and loosely typed values declared as
+    text keep their JSON text.
     """
-    reader = (
-        spark.read.option("inferTimestamp", True)
-        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-        .option("timeZone", "UTC")
-    )
-    if schema is not None:
-        reader = reader.schema(schema)
-    if drop_damaged:
-        reader = reader.option("mode", "DROPMALFORMED")
-    hidden = [u for u in uris if _hidden(u)]
-    visible = [u for u in uris if not _hidden(u)]
-    if not hidden:
-        return corrupt_record_last(reader.json(visible))
-    # Spark's file index skips names starting with "_" or "."; such files are
-    # read as lines in tasks and parsed by the same JSON reader. The visible
-    # files keep Spark's own scan, with the schema merged over both parts.
-    hidden_lines = read_text_lines(spark, hidden).rdd.map(lambda r: r.value)
-    if not visible:
-        return corrupt_record_last(reader.json(hidden_lines))
-    if schema is not None:
-        return corrupt_record_last(reader.json(visible).unionByName(reader.json(hidden_lines)))
-    from feedlake.sinks.schemas import merge_schemas
-
-    merged, conflicts = merge_schemas(reader.json(visible).schema, reader.json(hidden_lines).schema)
-    if conflicts:
-        # Types disagree between the parts: let one inference pass see every line.
-        every_line = read_text_lines(spark, uris).rdd.map(lambda r: r.value)
-        return corrupt_record_last(reader.json(every_line))
-    fixed = reader.schema(_sorted_fields(merged))
-    return corrupt_record_last(fixed.json(visible).unionByName(fixed.json(hidden_lines)))
+    paths = list(visible_paths(spark, uris).values())
+    options = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "timeZone": "UTC"}
+    reader = spark.read.options(inferTimestamp=True, **options)
+    if not drop_damaged:
+        return corrupt_record_last((reader.schema(schema) if schema is not None else reader).json(paths))
+    if schema is None:
+        schema = reader.option("mode", "DROPMALFORMED").json(paths).schema
+    lines = spark.read.text(paths).where(is_json_object(F.col("value")))
+    return lines.select(F.from_json("value", schema, options).alias("record")).select("record.*")
 
 
 def corrupt_record_last(df: DataFrame, column: str = "_corrupt_record") -> DataFrame:
@@ -151,18 +138,9 @@ def corrupt_record_last(df: DataFrame, column: str = "_corrupt_record") -> DataF
     return df.select(*[df[f"`{c}`"] for c in rest], df[column])
 
 
-def _sorted_fields(dtype: DataType) -> DataType:
-    """Struct fields in name order at every depth, as JSON schema inference orders them."""
-    if isinstance(dtype, StructType):
-        return StructType([StructField(f.name, _sorted_fields(f.dataType), True) for f in sorted(dtype.fields, key=lambda f: f.name)])
-    if isinstance(dtype, ArrayType):
-        return ArrayType(_sorted_fields(dtype.elementType), True)
-    return dtype
-
-
 def read_json_multiline(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """One JSON document per file; a top-level array gives one row per element. No timestamp inference."""
-    return spark.read.option("multiLine", True).json(list(uris))
+    return spark.read.option("multiLine", True).json(list(visible_paths(spark, uris).values()))
 
 
 def _element_text_schema(dtype: DataType, attribute_prefix: str = "_", value_tag: str = "_VALUE") -> DataType:
@@ -191,27 +169,29 @@ def read_xml(spark: SparkSession, uris: Sequence[str], row_tag: str | None, repe
     if not row_tag:
         raise ValueError("reading XML needs a row tag")
     reader = spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
-    inferred = _element_text_schema(reader.load(list(uris)).schema)
+    paths = list(visible_paths(spark, uris).values())
+    inferred = _element_text_schema(reader.load(paths).schema)
     fields = [
         StructField(f.name, ArrayType(f.dataType, True), True) if f.name in repeated and not isinstance(f.dataType, ArrayType) else f
         for f in inferred.fields
     ]
-    return reader.schema(StructType(fields)).load(list(uris))
+    return reader.schema(StructType(fields)).load(paths)
 
 
 def read_avro(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """Avro container files with their embedded schema."""
+    paths = list(visible_paths(spark, uris).values())
     try:
-        return spark.read.format("avro").load(list(uris))
+        return spark.read.format("avro").load(paths)
     except Exception as err:  # the short name needs the spark-avro package registered
         if "avro" not in str(err).lower():
             raise
-        return spark.read.format(_AVRO_CLASS).option("recursiveFileLookup", True).load(list(uris))
+        return spark.read.format(_AVRO_CLASS).option("recursiveFileLookup", True).load(paths)
 
 
 def read_parquet(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """Parquet files with their embedded schema; nothing is cast or merged, no folder becomes a column."""
-    return spark.read.option("recursiveFileLookup", True).parquet(*uris)
+    return spark.read.option("recursiveFileLookup", True).parquet(*visible_paths(spark, uris).values())
 
 
 def read_files(

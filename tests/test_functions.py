@@ -139,6 +139,12 @@ def test_string_array_from_json_text_matches_brute_force(spark, tables_dir):
         assert r.tags == expected_string_array(r.x), r.x
 
 
+def test_string_array_keeps_numbers_as_written(spark):
+    df = one_column(spark, ['[1.50, 1e3, 2.0, -0, "1.50", true, {"b":1,"a":2}]', '"[2.0]"'])
+    got = [r.tags for r in df.select(shapes.json_text_to_string_array(F.col("x")).alias("tags")).collect()]
+    assert got == [["1.50", "1e3", "2.0", "-0", "1.50", "true", '{"a":2,"b":1}'], ["2.0"]]
+
+
 def test_string_array_from_typed_arrays(spark):
     df = spark.createDataFrame([([1, 2], ["a"], [{"s": "p", "t": ["d"]}], 5)], "n array<bigint>, s array<string>, o array<struct<s:string,t:array<string>>>, k bigint")
     out = df.select(

@@ -14,6 +14,7 @@ from feedlake.ingest import FeedSpec, argument_problem, ingest
 from feedlake.operators import rules
 from feedlake.sinks.tables import FeedTable
 from feedlake.sources import manifest, readers
+from feedlake.stores import store_address
 
 L = dt.datetime(2024, 12, 1, 10, 37, 12, tzinfo=dt.timezone.utc)
 
@@ -103,6 +104,55 @@ def test_json_lines_inference_and_damaged_lines(spark, tmp_path):
     assert [r.line for r in bad] == ["{bad"]
 
 
+def test_each_line_is_either_loaded_or_reported_as_damaged(spark, tmp_path):
+    # Damaged lines made up for the test: text around an object, two objects, an array, early ends, invalid UTF-8.
+    bad = ['{"a":3} xx', '{"a":4}{"a":5}', '[{"a":2}]', '{"a":1}] {"b":1}', '{"a":1},"b":{}', '{"a":', "7", "\ufeff{"]
+    good = ['{"a":1}', ' {"a":2} ', '{"a":1,"b":{"c":[1]}}', "{}"]
+    path = put(str(tmp_path), "x +%.json", "\n".join([*bad, "", *good]) + "\n")
+    hidden = put(str(tmp_path), "_tmp-y.json.gz", 'no\n{"a":9}\n')
+    with open(path, "ab") as file:
+        file.write(b"{\"a\xff\n")
+    got = [(r.uri, r.line) for r in readers.damaged_lines(spark, [path, hidden]).collect()]
+    assert sorted(got)[:1] == [(hidden, "no")] and {u for u, _ in got[1:]} <= {path, hidden}
+    assert sorted(line for _, line in got if "\ufffd" not in line) == sorted(["no", *bad])
+    for schema in (None, "a bigint"):
+        loaded = readers.read_json_lines(spark, [path, hidden], schema, drop_damaged=True)
+        assert sorted(r.a or 0 for r in loaded.collect()) == [0, 1, 1, 2, 9]
+
+
+def test_every_format_reads_files_with_a_leading_underscore(spark, tmp_path):
+    csv = [put(str(tmp_path), name, f"a,b\n{i},x\n") for i, name in enumerate(("p.csv", "_q.csv", "_r.csv.gz"))]
+    assert sorted(r.a for r in readers.read_csv(spark, csv).collect()) == ["0", "1", "2"]
+    xml = [put(str(tmp_path), name, f'<r><item id="{i}"/></r>') for i, name in enumerate(("p.xml", "_q.xml"))]
+    assert sorted(r._id for r in readers.read_xml(spark, xml, "item").collect()) == [0, 1]
+    documents = [put(str(tmp_path), name, json.dumps({"a": i})) for i, name in enumerate(("m.json", ".n.json"))]
+    assert sorted(r.a for r in readers.read_json_multiline(spark, documents).collect()) == [0, 1]
+    spark.range(3).coalesce(1).write.parquet(str(tmp_path / "t"))
+    (part,) = (tmp_path / "t").glob("part-*.parquet")
+    hidden = str(tmp_path / "_u.parquet")
+    with open(hidden, "wb") as file:
+        file.write(part.read_bytes())
+    assert readers.read_parquet(spark, [str(part), hidden]).count() == 6
+
+
+def test_a_load_lists_only_its_periods(spark, folder_store, monkeypatch):
+    listed = []
+    real = manifest.list_files
+    monkeypatch.setattr("feedlake.ingest.list_files", lambda *a, **k: listed.append(real(*a, **k)) or listed[-1])
+    spec = FeedSpec("feed", ("json",), "t", folder_store + "-table")
+    assert ingest(spark, folder_store, spec, "2024/11/24/06", load_time=L).n_files == 2
+    assert names(listed[-1]) == ["_tmp-j.json", "f.json"]
+    put(folder_store, "feed/2023/11/30/old.json", '{"id": "1"}\n')
+    put(folder_store, "feed/2024/10/30/old.json", '{"id": "1"}\n')
+    assert ingest(spark, folder_store, spec, "2024/11/24", catchup=True, load_time=L).n_files == 4
+    assert "old.json" not in names(listed[-1])
+
+
+def test_store_addresses():
+    assert store_address("s3a://bucket/a b") == "s3://bucket/a b"
+    assert store_address("file:///a/b") == store_address("file:/a/b") == "/a/b"
+
+
 def test_multiline_json_and_stix_bundle(spark, tmp_path):
     arr = put(str(tmp_path), "a.json", json.dumps([{"id": "1", "t": "2024-11-23T01:02:03Z"}, {"id": "2"}], indent=2))
     df = readers.read_json_multiline(spark, [arr])

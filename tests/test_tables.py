@@ -194,3 +194,12 @@ def test_hour_stamps_do_not_depend_on_the_session_zone(spark, tmp_path):
         assert table.read().select(F.unix_timestamp(STAMP)).first()[0] == 1733040000
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_nested_values_that_do_not_fit_are_counted(spark):
+    batch = spark.createDataFrame(
+        [(["a"], (1,), ["5"]), (["7", None], None, None), (None, (2,), ["x", "6"])], "a array<string>, s struct<other:int>, ok array<string>"
+    )
+    table = spark.createDataFrame([], "a array<bigint>, s struct<name:int>, ok array<int>").schema
+    got = {r.column: (r.n_values, r.n_unfit) for r in audit.changed_columns(spark, table, batch).collect()}
+    assert got == {"a": (2, 1), "s": (2, 2), "ok": (2, 1)}

@@ -19,14 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from feedlake.operators.versions import BEST
 
-def daily_values(rows: DataFrame, key: str, day: str, order: Sequence[str | Column], values: Sequence[str]) -> DataFrame:
-    """One value per (key, day): the row greatest under ``order`` then the values themselves."""
+
+def daily_best(rows: DataFrame, key: str, day: str, order: Sequence[str | Column], values: Sequence[str]) -> DataFrame:
+    """Per (key, day) the greatest struct of ``order`` and then the values; such rows of several pieces merge by maximum."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    best = rows.where(F.col(day).isNotNull()).groupBy(key, day).agg(
-        F.max(F.struct(*order_cols, *[F.col(v) for v in values])).alias("_b")
-    )
-    return best.select(key, day, *[F.col("_b")[v].alias(v) for v in values])
+    return rows.where(F.col(day).isNotNull()).groupBy(key, day).agg(F.max(F.struct(*order_cols, *[F.col(v) for v in values])).alias(BEST))
 
 
 def versions_from_days(daily: DataFrame, key: str, day: str, values: Sequence[str]) -> DataFrame:
@@ -44,17 +43,3 @@ def versions_from_days(daily: DataFrame, key: str, day: str, values: Sequence[st
         nxt.alias("valid_to"),
         nxt.isNull().alias("is_current"),
     )
-
-
-def merge_history(history: DataFrame | None, new_daily: DataFrame, key: str, day: str, values: Sequence[str]) -> DataFrame:
-    """Merge daily values of later days into a history; a version closes when its value changes.
-
-    Each version is represented by its first day, which is exact when new days
-    come after the days already merged (snapshots merged in day order). A day
-    already in the history is replaced by the new value.
-    """
-    if history is None:
-        return versions_from_days(new_daily, key, day, values)
-    known = history.select(key, F.col("valid_from").alias(day), *values)
-    replaced = known.join(new_daily.select(key, day), [key, day], "left_anti")
-    return versions_from_days(replaced.unionByName(new_daily), key, day, values)

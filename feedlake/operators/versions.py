@@ -10,9 +10,9 @@ Spark combines map-side before the shuffle, so a hot key (one organisation or
 one id with a third of all rows) costs one partial row per task, never a
 group gathered in one place.
 
-Merging is idempotent and order-free: the state holds one partial per
-``(key, source)`` (a source is the file a row came from), and merging
-a source again replaces its partial with an identical one.
+Stored states (:mod:`feedlake.sinks.merged`) hold one partial per
+``(key, source)``, where a source is the file a row came from, so merging a
+file again changes neither the version nor the count.
 """
 
 from __future__ import annotations
@@ -40,14 +40,6 @@ def version_partials(
     )
 
 
-def merge_partials(state: DataFrame | None, new: DataFrame, key: str | Sequence[str], source: str) -> DataFrame:
-    """Merge new partials into a state; re-merging a source changes nothing."""
-    if state is None:
-        return new
-    keys = [key] if isinstance(key, str) else list(key)
-    return state.unionByName(new).groupBy(*keys, source).agg(F.max(BEST).alias(BEST), F.max(COUNT).alias(COUNT))
-
-
 def current_versions(partials: DataFrame, key: str | Sequence[str], count_name: str = "n_rows") -> DataFrame:
     """Per key: the best version over all sources (as ``_best``) and the total row count."""
     keys = [key] if isinstance(key, str) else list(key)

@@ -17,9 +17,10 @@ from feedlake.functions.folders import folder_day
 from feedlake.functions.text import IP_TYPES, ip_norm, value_norm
 from feedlake.functions.times import delay_seconds, epoch_to_timestamp, parse_date, parse_timestamp
 from feedlake.operators.quantiles import nearest_rank_quantiles
-from feedlake.operators.versions import BEST, current_versions, latest_by_key, merge_partials, version_partials
+from feedlake.operators.versions import BEST, current_versions, latest_by_key, version_partials
 from feedlake.plans import sqlparts as _s
-from feedlake.session import read_table
+from feedlake.session import read_table, work_dir
+from feedlake.sinks.merged import MergeTable
 
 # ---------------------------------------------------------------- current state
 
@@ -49,18 +50,13 @@ def event_rows(events: DataFrame, files: DataFrame, lists: bool = True) -> DataF
     return ev.join(files.select("file_id", "path", "feed", "modified_at"), "file_id")
 
 
-def event_partials(events: DataFrame, files: DataFrame) -> DataFrame:
+def event_partials(events: DataFrame, files: DataFrame, lists: bool = True) -> DataFrame:
     """Per (event id, file): that file's newest version of the event and its row count."""
-    rows = event_rows(events, files)
+    rows = event_rows(events, files, lists)
     return version_partials(rows, "event_id", _EVENT_ORDER, ["feed", "event"], source="path")
 
 
-def merge_events(state: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Merge event partials into a state; merging any piece again, in any order, changes nothing."""
-    return merge_partials(state, new, "event_id", "path")
-
-
-def current_events(events: DataFrame, files: DataFrame, state: DataFrame | None = None, lists: bool = True) -> DataFrame:
+def current_events(events: DataFrame, files: DataFrame, lists: bool = True) -> DataFrame:
     """One row per event id: its newest version and how many rows carried the id.
 
     Versions rank by ``Event.timestamp`` (epoch seconds; unreadable ranks
@@ -69,11 +65,11 @@ def current_events(events: DataFrame, files: DataFrame, state: DataFrame | None
     n_attributes, n_rows, event (the kept ``Event`` struct; without ``lists``
     only its fields before ``Attribute``, which saves reading the lists).
     """
-    if state is None:
-        # Whole input at once: one shuffle, newest version and row count per id, combined map-side.
-        cur = latest_by_key(event_rows(events, files, lists), "event_id", _EVENT_ORDER, ["feed", "event"], count_name="n_rows")
-    else:
-        cur = current_versions(merge_events(state, event_partials(events, files)), "event_id")
+    # One shuffle: newest version and row count per id, combined map-side.
+    return _event_columns(latest_by_key(event_rows(events, files, lists), "event_id", _EVENT_ORDER, ["feed", "event"], count_name="n_rows"))
+
+
+def _event_columns(cur: DataFrame) -> DataFrame:
     b = F.col(BEST)
     return cur.select(
         "event_id",
@@ -88,10 +84,23 @@ def current_events(events: DataFrame, files: DataFrame, state: DataFrame | None
     )
 
 
+def event_table(spark: SparkSession, location: str) -> MergeTable:
+    """The stored current state of events; merge :func:`event_partials` of new files into it."""
+    return MergeTable(spark, location, ["event_id", "path"])
+
+
+def stored_events(table: MergeTable) -> DataFrame:
+    """One row per event id of a stored state: its newest version and how many rows carried the id."""
+    now = _event_columns(current_versions(table.read(), "event_id"))
+    return now.select("event_id", "version_ts", "path", "org_name", "info", "n_attributes", "n_rows")
+
+
 def upsert_current_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current-state table of events: newest version per event id."""
-    cur = current_events(read_table(spark, tables_dir, "threat_events"), read_table(spark, tables_dir, "landing_files"), lists=False)
-    return cur.select("event_id", "version_ts", "path", "org_name", "info", "n_attributes", "n_rows")
+    """Merge all events into a current-state table and return it: the newest version per event id."""
+    table = event_table(spark, work_dir(spark, "current-events"))
+    events, files = read_table(spark, tables_dir, "threat_events"), read_table(spark, tables_dir, "landing_files")
+    table.merge(event_partials(events, files, lists=False), "threat_events")
+    return stored_events(table)
 
 
 def attributes_flat(current: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.folders import folder_day
 from feedlake.functions.text import ip_norm
-from feedlake.operators.history import daily_values, merge_history
+from feedlake.operators.history import daily_best, versions_from_days
+from feedlake.operators.versions import BEST
 from feedlake.plans import sqlparts as _s
-from feedlake.session import read_table
+from feedlake.session import read_table, work_dir
+from feedlake.sinks.merged import MergeTable
 
 
-def benign_daily_values(benign: DataFrame, files: DataFrame) -> DataFrame:
+def benign_days(benign: DataFrame, files: DataFrame) -> DataFrame:
     """Per address and folder day: provider (trimmed, lower-cased) and category from that day's latest file."""
     rows = benign.join(files.select("file_id", "path", "modified_at"), "file_id").select(
         ip_norm("ip").alias("ip"),
@@ -22,15 +24,25 @@ def benign_daily_values(benign: DataFrame, files: DataFrame) -> DataFrame:
         "modified_at",
         "path",
     )
-    return daily_values(rows, "ip", "day", ["modified_at", "path"], ["name", "category"])
+    return daily_best(rows, "ip", "day", ["modified_at", "path"], ["name", "category"])
+
+
+def benign_table(spark: SparkSession, location: str) -> MergeTable:
+    """The stored daily state of benign addresses; merge :func:`benign_days` of new files into it, late days too."""
+    return MergeTable(spark, location, ["ip", "day"])
+
+
+def stored_history(table: MergeTable) -> DataFrame:
+    """One row per run of unchanged provider and category of each address in a stored state."""
+    daily = table.read().select("ip", "day", f"{BEST}.name", f"{BEST}.category")
+    return versions_from_days(daily, "ip", "day", ["name", "category"])
 
 
 def benign_services_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per run of unchanged provider and category of each benign address (slowly changing history)."""
-    daily = benign_daily_values(read_table(spark, tables_dir, "benign_services"), read_table(spark, tables_dir, "landing_files"))
-    return merge_history(None, daily, "ip", "day", ["name", "category"]).select(
-        "ip", "valid_from", "name", "category", "valid_to", "is_current"
-    )
+    """Merge all daily lists into a stored state and return its slowly changing history."""
+    table = benign_table(spark, work_dir(spark, "benign-services"))
+    table.merge(benign_days(read_table(spark, tables_dir, "benign_services"), read_table(spark, tables_dir, "landing_files")), "benign_services")
+    return stored_history(table)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

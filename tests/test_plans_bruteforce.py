@@ -213,16 +213,19 @@ def test_noise_classifier_quality(spark, tables_dir, duck):
     assert scored and sum(got[ip] == majority[ip] for ip in scored) / len(scored) >= 0.85
 
 
-def test_event_merge_is_idempotent_and_order_free(spark, tables_dir):
+def same_rows(one, other):
+    return one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
+
+
+def test_event_merge_is_idempotent_and_order_free(spark, tables_dir, tmp_path):
     ev = spark.read.parquet(f"{tables_dir}/threat_events.parquet")
     files = spark.read.parquet(f"{tables_dir}/landing_files.parquet")
-    whole = events.current_events(ev, files).drop("event")
-    first, second = ev.where(F.col("file_id") % 2 == 0), ev.where(F.col("file_id") % 2 == 1)
-    state = events.merge_events(None, events.event_partials(second, files))
-    state = events.merge_events(state, events.event_partials(first, files))
-    state = events.merge_events(state, events.event_partials(second, files))
-    pieces = events.current_events(first.limit(0), files, state=state).drop("event")
-    assert whole.exceptAll(pieces).count() == 0 and pieces.exceptAll(whole).count() == 0
+    table = events.event_table(spark, str(tmp_path))
+    # The third piece repeats rows of the first under another name.
+    for piece in ("file_id % 2 = 1", "file_id % 2 = 0", "file_id % 4 = 1", "file_id % 2 = 1"):
+        table.merge(events.event_partials(ev.where(piece), files), piece)
+    stored = events.stored_events(table)
+    assert same_rows(stored, events.current_events(ev, files).select(stored.columns))
 
 
 def test_severity_model_beats_majority_on_held_out_records(spark, tables_dir):
@@ -240,32 +243,23 @@ def test_severity_model_beats_majority_on_held_out_records(spark, tables_dir):
     assert all(r.predicted_severity in labels and 0.0 <= r.confidence <= 1.0 for r in scored)
 
 
-def test_vulnerability_merge_is_idempotent_and_order_free(spark, tables_dir):
+def test_vulnerability_merge_is_idempotent_and_order_free(spark, tables_dir, tmp_path):
     v = spark.read.parquet(f"{tables_dir}/vulnerabilities.parquet")
     files = spark.read.parquet(f"{tables_dir}/landing_files.parquet")
-    whole = vulns.current_vulnerabilities(v, files)
-    late, early = v.where(F.col("file_id") % 3 == 0), v.where(F.col("file_id") % 3 != 0)
-    state = None
-    for piece in (late, early, late):
-        state = vulns.merge_partials(state, vulns.vulnerability_partials(piece, files), "cve_id", "path")
-    pieces = vulns.current_vulnerabilities(v.limit(0), files, state=state)
-    assert whole.exceptAll(pieces).count() == 0 and pieces.exceptAll(whole).count() == 0
+    table = vulns.vulnerability_table(spark, str(tmp_path))
+    for piece in ("file_id % 3 = 0", "file_id % 3 != 0", "file_id % 3 = 0"):
+        table.merge(vulns.vulnerability_partials(v.where(piece), files), piece)
+    assert same_rows(vulns.stored_vulnerabilities(table), vulns.current_vulnerabilities(v, files).drop("scored"))
 
 
-def test_benign_history_merged_day_by_day_equals_whole(spark, tables_dir):
-    from feedlake.operators.history import merge_history
+def test_benign_history_takes_late_days(spark, tables_dir, tmp_path):
     from feedlake.plans import services
 
-    benign = spark.read.parquet(f"{tables_dir}/benign_services.parquet")
-    files = spark.read.parquet(f"{tables_dir}/landing_files.parquet")
-    daily = services.benign_daily_values(benign, files)
-    whole = services.benign_services_history(spark, tables_dir)
-    days = sorted(r.day for r in daily.select("day").distinct().collect())
-    history = None
-    for cut in (days[: len(days) // 2], days[len(days) // 2 :]):
-        history = merge_history(history, daily.where(F.col("day").isin(cut)), "ip", "day", ["name", "category"])
-    merged = history.select(*whole.columns)
-    assert whole.exceptAll(merged).count() == 0 and merged.exceptAll(whole).count() == 0
+    days = services.benign_days(spark.read.parquet(f"{tables_dir}/benign_services.parquet"), spark.read.parquet(f"{tables_dir}/landing_files.parquet"))
+    table = services.benign_table(spark, str(tmp_path))
+    for piece in ("day(day) % 3 = 1", "day(day) % 3 = 0", "day(day) % 3 = 2", "day(day) % 3 = 0"):
+        table.merge(days.where(piece), piece)
+    assert same_rows(services.stored_history(table), services.benign_services_history(spark, tables_dir))
 
 
 def test_history_versions_on_small_snapshots(spark):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.bpe import encoder, vocabulary
 from feedlake.llm.texts import map_column
-from feedlake.session import read_table
+from feedlake.session import checkpoint_dir, read_table
 
 #: Neighbouring lengths whose sums are formed together.
 GROUP = 1024
@@ -34,10 +34,13 @@ def length_table(lengths: DataFrame) -> DataFrame:
     documents that fit: the limit is the q-quantile for each q up to its share and
     above that of the next smaller limit.
     """
+    checkpoint_dir(lengths.sparkSession)
+    # The histogram is read twice below, and the texts should be encoded once.
     counts = (
         lengths.groupBy(F.coalesce(F.col("n_tokens").cast("long"), F.lit(0)).alias("context_limit"))
         .agg(F.count(F.lit(1)).alias("n_docs"))
         .select("*", (F.col("context_limit") * F.col("n_docs")).alias("n_tokens"), F.expr(f"context_limit div {GROUP}").alias("part"))
+        .checkpoint()
     )
     # Sums within a part, then over whole parts, so that no task gets all lengths.
     sums = [F.sum(c).alias(f"part_{c}") for c in ("n_docs", "n_tokens")]

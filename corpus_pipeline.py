@@ -22,16 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest doc_id.
-
-    Rows without a doc_id stay out unless their whole group has none. Of rows
-    that share the id to be kept, one stays.
-    """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
-    found = docs.join(kept.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id")))
-    # Only the few rows with a repeated id need to be compared with each other.
-    return found.where("copies = 1").select(docs.columns).unionByName(found.where("copies > 1").dropDuplicates(["doc_id"]).select(docs.columns))
+    """One document of each near-duplicate group, one with the smallest doc_id; unlike texts stay, whatever their ids."""
+    return simhash.one_of_each_group(docs, shingle_words=3, max_bits=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

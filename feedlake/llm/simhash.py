@@ -96,6 +96,21 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     return connected_components(nodes, links).select(F.col("id").alias("fingerprint"), "component")
 
 
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``docs`` with ``fingerprint`` in place of ``text``, written out."""
+    checkpoint_dir(docs.sparkSession)
+    wanted = docs.withColumn("text", F.col("text").cast("string"))
+    return map_column(
+        wanted, "text", lambda texts: [pa.array([simhash(t, shingle_words) for t in texts], pa.int64())], "fingerprint long"
+    ).checkpoint()
+
+
+def _with_component(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Distinct fingerprints with the ``component`` each belongs to: its own value if it has no link."""
+    links = link_fingerprints(distinct.select("fingerprint"), max_bits)
+    return distinct.join(links, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id, fingerprint`` (long) and ``component_id``.
 
@@ -105,20 +120,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     words share the fingerprint 0. A null doc_id is no component's name, unless
     all of the component's are null.
     """
-    checkpoint_dir(docs.sparkSession)
-    wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    prints = map_column(
-        wanted, "text", lambda texts: [pa.array([simhash(t, shingle_words) for t in texts], pa.int64())], "fingerprint long"
-    ).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    linked = distinct.join(link_fingerprints(distinct.select("fingerprint"), max_bits), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
+    prints = _fingerprinted(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), shingle_words)
+    linked = _with_component(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), max_bits)
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = linked.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: one with the smallest ``doc_id``, or without one if all are null.
+
+    Groups follow from the texts alone, so unlike texts that share an id, or
+    have none, all stay. A row is known by its id and a hash of id and text.
+    """
+    row_key = F.xxhash64("doc_id", F.col("text").cast("string"))
+    prints = _fingerprinted(docs.select("doc_id", row_key.alias("row_key"), "text"), shingle_words)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
+    linked = _with_component(prints.groupBy("fingerprint").agg(first, F.count(F.lit(1)).alias("n_rows")), max_bits)
+    # Written out, so that a row with very many copies is joined by several tasks.
+    kept = linked.groupBy("component").agg(F.min(F.struct("first", "n_rows")).alias("kept")).select("kept.first.doc_id", "kept.first.row_key", "kept.n_rows").checkpoint()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), row_key.alias("own_key"))
+    found = rows.join(kept, (F.col("own_key") == F.col("row_key")) & F.col("own_id").eqNullSafe(F.col("doc_id")))
+    # Only rows that share their fingerprint can be copies with the same id.
+    repeated = found.where("n_rows > 1").dropDuplicates(["own_id", "own_key"])
+    return found.where("n_rows = 1").select("row.*").unionByName(repeated.select("row.*"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint (three-word shingles) and near-duplicate group (two bits)."""
     found = near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)

@@ -24,3 +24,15 @@ def test_stages(spark, tmp_path):
     clean = {i for i in range(400) if i % 4} | {502, 503, 504, None}
     assert by_id.keys() == clean
     assert by_id[502].decoded.endswith("mail</w> [</w> email</w> ]</w>") and list(by_id[504].ids) == []
+
+
+def test_unlike_texts_stay_without_an_id_or_with_a_shared_one(spark):
+    rng = random.Random(3)
+    text = lambda: " ".join(str(rng.random()) for _ in range(40))
+    a, b, c, d, e = (text() for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (9, e), (8, e), (None, e), (7, None), (None, "")]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    out = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert out.columns == docs.columns
+    want = [(None, a), (None, b), (7, c), (7, d), (8, e), (7, None)]
+    assert sorted(map(str, (tuple(r)[:2] for r in out.collect()))) == sorted(map(str, want))

@@ -89,8 +89,13 @@ _DIGITS = re.compile(rf"(?i)(?<![a-z0-9])(?:plus[ -]+)?(?:{'|'.join(list(_SPELLE
 _TOKEN = re.compile(rf"(?i){_WORD}")
 _HINT = re.compile(r"(?i)[\[({<]\s?(?:at|dot)\s?[\])}>]|\sdot\s|(?:zero|one|two|three|four|five|six|seven|eight|nine)[ -](?:zero|one|two|three|four|five|six|seven|eight|nine|dot)[ -]")
 _MARK = re.compile(r"(?i)\s{0,3}[\[({<]\s?(at|dot)\s?[\])}>]\s{0,3}")
-#: "name at host dot tld": without brackets only if both words stand in their places.
-_SPOKEN = re.compile(r"(?i)(?<=[a-z0-9_%+-])( at )[a-z0-9-]+(?: dot [a-z0-9-]+)+(?![a-z0-9-])")
+_BRACKETED = r"\s{{0,3}}[\[({{<]\s?{}\s?[\])}}>]\s{{0,3}}"
+_AT, _DOT = (f"(?:{_BRACKETED.format(word)}| {word} |{sign})" for word, sign in (("at", "@"), ("dot", r"\.")))
+#: What may be the part of an address from its at on; each at and dot is a sign, a word or a word in brackets.
+_HOST = re.compile(rf"(?i)({_AT})([a-z0-9-]++(?:{_DOT}[a-z0-9-]++)++)")
+_SPOKEN_DOT = re.compile("(?i) dot ")
+#: The name before an at, as it stands in the reversed text.
+_NAME_BACK = re.compile(rf"(?i)[{re.escape(_LOCAL)}]++(?:(?:\s{{0,3}}[\])}}>]\s?tod\s?[\[({{<]\s{{0,3}}| tod )[{re.escape(_LOCAL)}]++)*+")
 
 
 class Rewritten:
@@ -129,18 +134,29 @@ def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
 
 
 def _at_and_dot(text: str) -> list[tuple[int, int, str]]:
-    edits = [(*m.span(), "@" if m[1].lower() == "at" else ".") for m in _MARK.finditer(text)]
-    for m in _SPOKEN.finditer(text):
-        edits.append((*m.span(1), "@"))
-        edits += [(d.start(), d.end(), ".") for d in re.compile("(?i) dot ").finditer(text, *m.span())]
-    return sorted(edits)
+    edits = {m.span(): "@" if m[1].lower() == "at" else "." for m in _MARK.finditer(text)}
+    back, floor = text[::-1], 0
+    for m in _HOST.finditer(text):
+        spoken = m[1].lower() == " at "
+        # "look at example.com" is no address: a spoken at needs a dot in words after it.
+        if spoken and not (_SPOKEN_DOT.search(m[2]) or _MARK.search(m[2])):
+            continue
+        if name := _NAME_BACK.match(back, len(text) - m.start(), len(text) - floor):
+            if spoken:
+                edits[m.span(1)] = "@"
+            edits |= {d.span(): "." for d in _SPOKEN_DOT.finditer(text, len(text) - name.end(), m.end())}
+            floor = m.end()
+    return [(*span, new) for span, new in sorted(edits.items())]
 
 
 _TRANSDUCERS: tuple[Callable[[str], list[tuple[int, int, str]]], ...] = (_spelled_digits, _at_and_dot)
 
 
 def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Source spans of identifiers that show only in the rewritten text; none overlaps a plain one of its kind."""
+    """Source spans of identifiers that show only in the rewritten text; none overlaps a plain one of its kind.
+
+    Of an address that is plain in part ("jane dot doe@example.com"), the rest is given.
+    """
     added: dict[str, list[Span]] = {k: [] for k in KINDS}
     glyphs = not text.isascii() and _GLYPH.search(text)
     rewritten = Rewritten(text.translate(_GLYPHS) if glyphs else text)  # one character for each
@@ -156,7 +172,14 @@ def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Sp
         for start, end in map(rewritten.source, spans):
             while base[1] <= start:
                 base = next(known)
-            if end <= base[0]:
+            while kind == "email" and base[0] < end:
+                if start < base[0]:
+                    added[kind].append((start, base[0]))
+                start = base[1]
+                if start >= end:
+                    break
+                base = next(known)
+            if start < end <= base[0]:
                 added[kind].append((start, end))
     return added
 
@@ -169,14 +192,15 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
 
 
 def redact(text: str | None) -> str | None:
-    """The text with each finding replaced by its kind, as ``[EMAIL]``; overlapping ones become one."""
+    """The text with each finding replaced by its kind, as ``[EMAIL]``; overlapping ones and parts of one address become one."""
     if not text:
         return text
-    parts, at = [], 0
+    parts, at, last = [], 0, None
     for start, end, kind in sorted((s, -e, k) for k, s, e, _ in find_personal_data(text)):
-        if start >= at:
+        if start > at or start == at and not kind == last == "email":
             parts += text[at:start], f"[{kind.upper()}]"
-        at = max(at, -end)
+        if -end > at:
+            at, last = -end, kind
     return "".join([*parts, text[at:]])
 
 

@@ -54,6 +54,19 @@ def test_disguises_map_back_to_the_source():
     assert [(both[s:e], h) for _, s, e, h in find_personal_data(both)] == [("a@b.test", False), ("c (at) d.test", True)]
 
 
+def test_marks_of_either_form_mix():
+    whole = [
+        "jane (at) example dot com", "jane@example dot com", "jane dot doe at example dot com", "jane dot doe (at) example.com", "jane at example [dot] com",
+        "jane (dot) m dot doe@example dot co (dot) uk", "jane dot doe@example.com", "jane@example.co dot uk", "jоhn@example.com",  # a Cyrillic letter
+    ]
+    for address in whole:
+        assert redact(f"write to {address}, or call") == "write to [EMAIL], or call", address
+    for clean in ("look at example.com now", "a dot, then dot and dot", "connect the dot at noon", "@home dot com"):
+        assert redact(clean) == clean
+    many = "a dot " * 50_000 + "a at b dot c" + " at b dot c" * 50_000
+    assert redact(many).startswith("[EMAIL]")
+
+
 def test_redaction_and_frames(spark):
     assert redact("a@b.test, +4111111111111111 x") == "[EMAIL], +[CARD] x"
     assert redact("") == "" and redact(None) is None

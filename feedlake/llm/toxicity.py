@@ -5,6 +5,10 @@ between them; each counts once per document. FTRL-proximal keeps a learning rate
 for every feature, and its L1 term leaves most weights at zero, so what remains
 is small enough to send to every task. Tasks learn from shares of the labelled
 rows, and the mean of their weights is the model.
+
+Few documents are toxic, and strong L1 holds weights back, so raw scores lie too
+low. The constant weight is therefore set so that 0.5 parts toxic from clean
+rows best, among training rows scored by weights learnt without them.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ FEATURE_BITS = 20
 TRAINING_ROWS, SHARE = 40_000, 10_000
 #: FTRL-proximal: learning rate and its smoothing, L1 and L2 strength, passes over the rows.
 ALPHA, BETA, L1, L2, PASSES = 1.0, 1.0, 10.0, 1.0, 3
+#: Log-odds by which a text without words stays under a score of 0.5, at least.
+MARGIN = 0.1
 
 
 def hashed(text: str | None) -> np.ndarray:
@@ -62,11 +68,39 @@ def learn(examples: list[tuple[np.ndarray, int]]) -> np.ndarray:
     return weights(slice(None))
 
 
+def parting(scores: np.ndarray, labels: np.ndarray) -> float:
+    """The log-odds that part toxic from clean best: the largest difference of the shares found and falsely found.
+
+    0 if no cut is better than none.
+    """
+    order = np.argsort(scores, kind="stable")
+    scores, toxic = scores[order], labels[order] == 1
+    if not 0 < toxic.sum() < len(toxic):
+        return 0.0
+    gain = np.cumsum(~toxic) / (~toxic).sum() - np.cumsum(toxic) / toxic.sum()
+    gain = np.where(scores[1:] > scores[:-1], gain[:-1], 0)
+    best = int(gain.argmax())
+    return float(scores[best] + scores[best + 1]) / 2 if gain[best] > 0 else 0.0
+
+
+def learn_centred(examples: list[tuple[np.ndarray, int]]) -> np.ndarray:
+    """As :func:`learn`, with the constant weight set by halves of the examples that score each other."""
+    w, halves = learn(examples), (examples[::2], examples[1::2])
+    scores = []
+    for own, other in (halves, halves[::-1]):
+        half = learn(own)
+        scores += [half[at].sum() for at, _ in other]
+    cut = parting(np.array(scores), np.array([y for part in halves[::-1] for _, y in part]))
+    # A text without words shows nothing toxic, so it stays under 0.5.
+    w[-1] -= max(cut, w[-1] + MARGIN) if cut else 0
+    return w
+
+
 def _learn_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = [(o, features(t).astype(np.int32), y) for b in batches for o, t, y in zip(*(b.column(c).to_pylist() for c in ("turn", "text", "label")))]
     if rows:
         rows.sort(key=lambda r: (r[0], len(r[1])))
-        w = learn([(at, y) for _, at, y in rows])
+        w = learn_centred([(at, y) for _, at, y in rows])
         used = np.flatnonzero(w)
         yield pa.RecordBatch.from_pydict({"feature": pa.array(used), "weight": pa.array(w[used])})
 

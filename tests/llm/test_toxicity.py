@@ -4,6 +4,8 @@ import random
 import zlib
 
 from feedlake.llm.toxicity import toxicity_scores
+from feedlake.session import read_table
+from tests.conftest import data_dir
 
 
 def test_learns_words_without_held_out_labels(spark, tmp_path):
@@ -33,3 +35,11 @@ def test_no_labels_and_no_documents(spark, tmp_path):
     spark.createDataFrame([(1, "text")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert toxicity_scores(spark, str(tmp_path)).first().score == 0.5
+
+
+def test_half_parts_toxic_from_clean(spark):
+    """On held-out labels of the test tables, few toxic documents score under 0.5 and few clean ones over it."""
+    labels = read_table(spark, data_dir("sf0.1"), "labels").where("toxic is not null").select("doc_id", "toxic")
+    rows = toxicity_scores(spark, data_dir("sf0.1")).where("held_out").join(labels, "doc_id").collect()
+    found = {y: [r.predicted for r in rows if r.toxic == y] for y in (0, 1)}
+    assert sum(found[1]) >= 0.88 * len(found[1]) and sum(found[0]) <= 0.02 * len(found[0])

@@ -36,7 +36,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--repeated", action="append", default=[], help="XML child element always read as an array, repeatable")
     p.add_argument("--multiline", action="store_true", help="one JSON document per file")
     p.add_argument("--rule", choices=sorted(FEED_RULES), help="feed rule to apply")
-    p.add_argument("--schema", help="declared JSON record schema as DDL (skips schema inference)")
+    p.add_argument("--schema", help="declared record schema as DDL, for any format (skips schema inference)")
+    p.add_argument("--types", help="declared types of some columns as DDL, where a batch has them")
     p.add_argument("--load-time", help="ISO time of the load (default: now, UTC)")
     p.add_argument("--register", action="store_true", help="expose the table in the session catalog")
     p.add_argument("--max-files-per-load", type=int, help="load a large selection as consecutive loads of whole folders")
@@ -64,6 +65,7 @@ def main(argv: list[str] | None = None) -> int:
         multiline=args.multiline,
         rule=args.rule,
         schema=args.schema,
+        types=args.types,
         repeated=tuple(args.repeated),
     )
     load_time = dt.datetime.fromisoformat(args.load_time) if args.load_time else None

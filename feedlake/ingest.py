@@ -9,20 +9,24 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlake.functions.folders import path_folder
 from feedlake.functions.times import STAMP_GRAINS, stamp_column, stamp_value
 from feedlake.operators.rules import apply_feed_rule
+from feedlake.sinks.schemas import merge_schemas
 from feedlake.sinks.tables import WRITE_MODES, FeedTable
+from feedlake.sources.declared import common_schema
 from feedlake.sources.manifest import filter_file_type, list_files, select_catchup, select_period
 from feedlake.sources.readers import FORMATS, read_files
 
-_PERIOD_ANY = re.compile(r"^[0-9]+(/[0-9]+){0,3}$")
-_PERIOD_CATCHUP = re.compile(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}(/[0-9]{2})?$")
+_PERIOD_ANY = re.compile(r"[0-9]+(/[0-9]+){0,3}")
+_PERIOD_CATCHUP = re.compile(r"[0-9]{4}/[0-9]{2}/[0-9]{2}(/[0-9]{2})?")
 
 
 @dataclass(frozen=True)
@@ -32,8 +36,10 @@ class FeedSpec:
     ``root`` is the feed's folder under the store root; ``file_types`` are the
     suffixes read together in one load (for example ``("json", "json.gz")``);
     ``rule`` names an entry of the feed-rule registry. ``schema`` (a DDL
-    string) declares the JSON-lines record schema, which saves the inference
-    pass over all selected files and pins every batch to the same types.
+    string) declares the record schema, which saves the inference pass over all
+    selected files and pins every batch to the same columns and types.
+    ``types`` declares the types of some columns only, where a batch has them.
+    Without ``line_breaks`` inside CSV fields, large files are split over tasks.
     """
 
     root: str
@@ -47,8 +53,10 @@ class FeedSpec:
     multiline: bool = False
     rule: str | None = None
     drop_damaged: bool = False
-    schema: str | None = None
+    schema: StructType | str | None = None
+    types: str | None = None
     repeated: tuple[str, ...] = ()
+    line_breaks: bool = True
 
 
 @dataclass(frozen=True)
@@ -92,7 +100,7 @@ def argument_problem(
     if mode not in WRITE_MODES:
         return "bad_mode"
     pattern = _PERIOD_CATCHUP if catchup else _PERIOD_ANY
-    if not isinstance(period, str) or not pattern.match(period):
+    if not isinstance(period, str) or not pattern.fullmatch(period):
         return "bad_period"
     if catchup:
         try:
@@ -112,24 +120,42 @@ def validate(spec: FeedSpec, period: str, catchup: bool) -> None:
 def select_files(manifest: DataFrame, spec: FeedSpec, period: str, catchup: bool) -> DataFrame:
     """The manifest rows a load reads: the period (or everything from it on), of the spec's types, each path once."""
     chosen = select_catchup(manifest, spec.root, period) if catchup else select_period(manifest, spec.root, period)
-    return filter_file_type(chosen, spec.file_types).select("path", "uri").distinct()
+    return filter_file_type(chosen, spec.file_types).select("path", "uri", "modification_time").distinct()
 
 
-def build_batch(spark: SparkSession, spec: FeedSpec, uris: list[str], load_time: dt.datetime) -> DataFrame:
-    """Read the files, stamp the batch with the load time and apply the feed's rule."""
+def read_records(spark: SparkSession, spec: FeedSpec, uris: list[str], drop_empty: bool = False) -> DataFrame:
+    """The records of the files as the feed's specification reads them."""
     base_types = {t[:-3] if t.endswith(".gz") else t for t in spec.file_types}
     if len(base_types) != 1:
         raise ValueError(f"one load reads one format, got {sorted(base_types)}")
-    df = read_files(
+    return read_files(
         spark,
         uris,
         spec.file_types[0],
         row_tag=spec.row_tag,
         multiline=spec.multiline,
         schema=spec.schema,
+        types=spec.types,
         drop_damaged=spec.drop_damaged,
         repeated=spec.repeated,
+        line_breaks=spec.line_breaks,
+        drop_empty=drop_empty,
     )
+
+
+def schema_of_all(spark: SparkSession, spec: FeedSpec, groups: Iterable[list[str]]) -> StructType:
+    """The schema that one read of all groups of files would infer; each group is looked at on its own."""
+    xml, filled, every = spec.file_types[0].startswith("xml"), [], []
+    for uris in groups:
+        every.append(read_records(spark, spec, uris).schema)
+        # JSON fields without any value in a group say nothing about their type.
+        filled.append(every[-1] if xml else read_records(spark, spec, uris, drop_empty=True).schema)
+    return common_schema([merge_schemas(common_schema(filled, xml), common_schema(every, xml))[0]])
+
+
+def build_batch(spark: SparkSession, spec: FeedSpec, uris: list[str], load_time: dt.datetime) -> DataFrame:
+    """Read the files, stamp the batch with the load time and apply the feed's rule."""
+    df = read_records(spark, spec, uris)
     df = df.withColumn(spec.stamp_column, stamp_column(load_time, spec.stamp_grain))
     return apply_feed_rule(df, spec.rule, spec.stamp_column)
 
@@ -176,7 +202,8 @@ def ingest(
     that many files (a larger folder is loaded alone): the first with the
     spec's mode, the rest appended. The driver then holds one folder count per
     folder and one chunk of paths at a time. Each chunk is its own commit and
-    history row.
+    history row. Unless the spec declares a schema, one is found for all chunks
+    before the first write, so the table is the same as after one load.
     """
     validate(spec, period, catchup)
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
@@ -190,6 +217,10 @@ def ingest(
         groups = [chosen.where(path_folder("path").isin(folders)) for folders in _folder_chunks(chosen, max_files_per_load)]
     else:
         groups = [chosen]
+    # The selected paths go to the file reader, which needs them on the driver.
+    paths = lambda group: sorted(r["uri"] for r in group.select("uri").collect())
+    if len(groups) > 1 and spec.schema is None:
+        spec = replace(spec, schema=schema_of_all(spark, spec, map(paths, groups)))
     table = FeedTable(spark, spec.table, spec.location, spec.stamp_column)
     existed = table.exists()
     stamp = str(stamp_value(load_time.astimezone(dt.timezone.utc) if load_time.tzinfo else load_time, spec.stamp_grain))
@@ -197,13 +228,13 @@ def ingest(
     load_id = None
     files: list[str] = []
     for i, group in enumerate(groups):
-        # The selected paths go to the file reader, which needs them on the driver.
-        uris = sorted(r["uri"] for r in group.collect())
+        chosen_files = group.collect()
+        uris = sorted(r["uri"] for r in chosen_files)
         if not uris:
             continue
         batch = build_batch(spark, spec, uris, load_time)
         mode = spec.mode if i == 0 else "append"
-        record = table.write(batch, mode, n_files=len(uris), stamp=stamp)
+        record = table.write(batch, mode, n_files=len(uris), stamp=stamp, files=[(r["path"], r["modification_time"]) for r in chosen_files])
         n_files, n_rows, load_id = n_files + len(uris), n_rows + record.n_rows, record.load_id
         files += uris
     if not n_files:

@@ -42,7 +42,8 @@ def ip_norm(ip: str) -> str:
 
 def parse_date(x: str) -> str:
     return (
-        f"(CASE WHEN regexp_matches(trim({x}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{1,2}}(:[0-9]{{2}}.*)?)?$') "
+        f"(CASE WHEN regexp_matches(trim({x}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]([01]?[0-9]|2[0-3])"
+        "(:[0-5][0-9](:[0-5][0-9]([.,][0-9]+)?)?)? ?(Z|UTC|[+-][0-9]{2}(:?[0-9]{2})?)?)?$') "
         f"THEN CAST(try_strptime(substr(trim({x}), 1, 10), '%Y-%m-%d') AS DATE) END)"
     )
 

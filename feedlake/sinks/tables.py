@@ -6,7 +6,9 @@ A table lives at one location:
   the load stamp (one partition per load day or hour);
 * ``<location>/_load_history/`` holds one row per completed load, with the
   table schema after that load as JSON. The latest row defines the table, so a
-  new session re-attaches to existing data instead of creating it again.
+  new session re-attaches to existing data instead of creating it again;
+* ``<location>/_loaded_files/`` lists the files that each load read, so that a
+  listing of the store shows what is still missing.
 
 Writes go through Spark's file commit protocol, so a failed or killed job
 leaves no partial files in the table. Overwrite replaces only the stamp
@@ -24,16 +26,20 @@ import json
 import re
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedlake.sinks.compact import compact_files
 from feedlake.sinks.schemas import TypeConflict, ddl_columns, merge_schemas, nullable
 from feedlake.stores import open_store
 
 HISTORY_DIR = "_load_history"
+FILES_DIR = "_loaded_files"
+FILES_SCHEMA = "load_id bigint, path string, modification_time timestamp"
 WRITE_MODES = ("append", "overwrite")
 
 HISTORY_SCHEMA = (
@@ -80,23 +86,27 @@ def _key_mark(batch_key: str | None) -> str:
     return hashlib.sha256(batch_key.encode()).hexdigest()[:16] if batch_key else uuid.uuid4().hex[:16]
 
 
-def _write_history_row(location: str, record: "LoadRecord") -> None:
-    """Append one history row as its own Parquet file.
+def _write_rows(location: str, name: str, table) -> None:
+    """Write an Arrow table as one Parquet file.
 
-    The row is written under a hidden name (readers skip names starting with
-    ``_``) and then renamed into place, so a reader never sees half a file.
+    It is written under a hidden name (readers skip names starting with ``_``)
+    and then renamed into place, so a reader never sees half a file.
     """
-    import pyarrow as pa
     import pyarrow.parquet as pq
 
     filesystem, folder = open_store(location)
     filesystem.create_dir(folder, recursive=True)
-    name = f"load-{record.load_id:010d}-{_key_mark(record.batch_key)}.parquet"
-    table = pa.Table.from_pylist([dict(record.__dict__)], schema=_history_arrow_schema())
     pq.write_table(table, f"{folder}/_{name}", filesystem=filesystem)
     filesystem.move(f"{folder}/_{name}", f"{folder}/{name}")
 
 
+def _write_history_row(location: str, record: "LoadRecord") -> None:
+    import pyarrow as pa
+
+    name = f"load-{record.load_id:010d}-{_key_mark(record.batch_key)}.parquet"
+    _write_rows(location, name, pa.Table.from_pylist([dict(record.__dict__)], schema=_history_arrow_schema()))
+
+
 def _history_names(location: str) -> list[str]:
     """Names of the history's files in load order; in-progress files are left out."""
     from pyarrow import fs
@@ -210,9 +220,13 @@ class FeedTable:
         n_files: int = 0,
         stamp: str | None = None,
         batch_key: str | None = None,
+        files: Sequence[tuple[str, dt.datetime]] = (),
     ) -> LoadRecord:
         """Create, append to or overwrite the table with ``batch`` and record the load.
 
+        ``files`` are the paths that the batch was read from, with their
+        modification times; :meth:`loaded_files` lists them afterwards.
+
         A missing table is created whatever the mode. ``append`` adds the batch's
         rows (a rerun adds them again); ``overwrite`` replaces only the stamp
         partitions present in the batch, so an empty batch changes nothing.
@@ -243,6 +257,8 @@ class FeedTable:
                 writer = writer.option("partitionOverwriteMode", "dynamic")
             writer.save(self.location)
             n_rows = int(observed.get.get("n_rows", 0))
+        if files:
+            self._record_files(files)
         return self._record(mode, n_files, n_rows, stamp, time.monotonic() - started, merged, batch_key)
 
     def _writer(self, df: DataFrame):
@@ -270,6 +286,10 @@ class FeedTable:
                 filesystem.move(info.path, f"{folder}/{mark}-{info.base_name}")
         return fresh
 
+    def compact(self) -> int:
+        """Merge small data files (see :mod:`feedlake.sinks.compact`); returns the number of partitions rewritten."""
+        return compact_files(self.spark, self.location, self.stamp_column, self.schema())
+
     def _with_table_types(self, batch: DataFrame, conflicts: list[TypeConflict]) -> DataFrame:
         """Give conflicting columns the table's types if no value changes by it; else refuse the batch.
 
@@ -293,12 +313,36 @@ class FeedTable:
         typed = {c.removeprefix("_typed_"): c for c in batch.columns if c.startswith("_typed_")}
         return batch.select(*(F.col(f"`{typed.get(c, c)}`").alias(c) for c in batch.columns if c not in typed.values()))
 
-    def _record(self, mode, n_files, n_rows, stamp, seconds, schema, batch_key) -> LoadRecord:
+    def _next_load(self) -> int:
         latest = self._latest()
-        load_id = latest["load_id"] + 1 if latest else 1
+        return latest["load_id"] + 1 if latest else 1
+
+    def _record_files(self, files: Sequence[tuple[str, dt.datetime]]) -> None:
+        """List a load's files before its history row; without that row, they don't count."""
+        import pyarrow as pa
+
+        load_id = self._next_load()
+        times = pa.array([t for _, t in files], pa.timestamp("us", tz="UTC"))
+        rows = pa.table({"load_id": pa.array([load_id] * len(files), pa.int64()), "path": pa.array([p for p, _ in files]), "modification_time": times})
+        _write_rows(f"{self.location}/{FILES_DIR}", f"load-{load_id:010d}.parquet", rows)
+
+    def loaded_files(self) -> DataFrame:
+        """The files whose rows the table holds: ``load_id, path, modification_time, stamp``.
+
+        An overwriting load replaces what earlier loads of its stamp brought.
+        """
+        history = self.history().select("load_id", "mode", "stamp")
+        if not path_exists(f"{self.location}/{FILES_DIR}"):
+            return self.spark.createDataFrame([], f"{FILES_SCHEMA}, stamp string")
+        files = self.spark.read.schema(FILES_SCHEMA).parquet(f"{self.location}/{FILES_DIR}")
+        replaced = history.where("mode = 'overwrite'").groupBy("stamp").agg(F.max("load_id").alias("since"))
+        valid = history.join(replaced, "stamp", "left").where(F.col("load_id") >= F.coalesce("since", F.lit(0)))
+        return files.join(valid.select("load_id", "stamp"), "load_id")
+
+    def _record(self, mode, n_files, n_rows, stamp, seconds, schema, batch_key) -> LoadRecord:
         record = LoadRecord(
             table_name=self.name,
-            load_id=load_id,
+            load_id=self._next_load(),
             mode=mode,
             n_files=n_files,
             n_rows=n_rows,

@@ -104,10 +104,10 @@ def list_files(spark: SparkSession, store_root: str, root: str | None = None, si
 def check_period(period: str, catchup: bool) -> None:
     """Refuse a malformed period: catch-up needs ``yyyy/mm/dd[/hh]``, a single load 1-4 numeric segments."""
     if catchup:
-        if not _PERIOD_CATCHUP.match(period or ""):
+        if not _PERIOD_CATCHUP.fullmatch(period or ""):
             raise ValueError(f"catch-up start must be yyyy/mm/dd or yyyy/mm/dd/hh, got {period!r}")
         parse_period_start(period)
-    elif not _PERIOD_ANY.match(period or ""):
+    elif not _PERIOD_ANY.fullmatch(period or ""):
         raise ValueError(f"period must be 1 to 4 numeric segments, got {period!r}")
 
 
@@ -165,6 +165,12 @@ def catchup_folders(files: DataFrame, root: str, start: str) -> DataFrame:
     )
 
 
+def folder_days(files: DataFrame, root: str) -> list[str]:
+    """The days (``yyyy/mm/dd``) for which ``root`` has files in real date folders, ascending."""
+    days = dated_files(files, root).select(F.date_format("period", "yyyy/MM/dd").alias("day")).distinct()
+    return sorted(r["day"] for r in days.collect())
+
+
 def filter_file_type(files: DataFrame, file_types: str | Sequence[str]) -> DataFrame:
     """Files whose name ends with ``.`` plus one of ``file_types``, case counting.
 

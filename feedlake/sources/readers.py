@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from feedlake.session import work_dir
+from feedlake.sources.declared import as_schema, by_header, conform, override_types
 from feedlake.stores import open_store, store_address
 
 # File types a load may name, each optionally followed by ".gz".
@@ -64,20 +66,24 @@ def visible_paths(spark: SparkSession, uris: Sequence[str]) -> dict[str, str]:
     return {u: copies.get(u, u) for u in uris}
 
 
-def read_csv(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+def read_csv(spark: SparkSession, uris: Sequence[str], schema: StructType | str | None = None, line_breaks: bool = True) -> DataFrame:
     """CSV with a header row: every column is text, matched by header name.
 
     A file whose header lists the columns in another order than the first
     file's fails the read instead of pairing values by position. Quoted fields
     may hold commas, doubled quotes and line breaks; an empty field is NULL.
+    Without ``line_breaks`` in any field, large files are split over tasks.
+
+    With ``schema``, files may list their columns in any order: the result has
+    the declared columns, NULL where a file lacks one or its text isn't of the type.
     """
-    return (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(list(visible_paths(spark, uris).values()))
-    )
+    paths = list(visible_paths(spark, uris).values())
+    reader = spark.read.options(header=True, enforceSchema=False, multiLine=line_breaks, escape='"')
+    if schema is None:
+        return reader.csv(paths)
+    declared = as_schema(schema)
+    read = [conform(reader.csv(group), declared) for group in by_header(spark, paths)]
+    return reduce(DataFrame.union, read) if read else spark.createDataFrame([], declared)
 
 
 def is_json_object(line: Column) -> Column:
@@ -108,7 +114,7 @@ def damaged_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
 
 
 def read_json_lines(
-    spark: SparkSession, uris: Sequence[str], schema: StructType | str | None = None, drop_damaged: bool = False
+    spark: SparkSession, uris: Sequence[str], schema: StructType | str | None = None, drop_damaged: bool = False, drop_empty: bool = False
 ) -> DataFrame:
     """JSON lines: one row per non-blank line, schema inferred across all files.
 
@@ -117,11 +123,12 @@ def read_json_lines(
     gives NULLs and its text in ``_corrupt_record``; with ``drop_damaged`` the
     lines that :func:`damaged_lines` reports, and only those, give no row. With
     ``schema`` given, nothing is inferred and loosely typed values declared as
-    text keep their JSON text.
+    text keep their JSON text. ``drop_empty`` leaves out fields without any value,
+    which inference otherwise takes for text.
     """
     paths = list(visible_paths(spark, uris).values())
     options = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "timeZone": "UTC"}
-    reader = spark.read.options(inferTimestamp=True, **options)
+    reader = spark.read.options(inferTimestamp=True, dropFieldIfAllNull=drop_empty, **options)
     if not drop_damaged:
         return corrupt_record_last((reader.schema(schema) if schema is not None else reader).json(paths))
     if schema is None:
@@ -138,9 +145,12 @@ def corrupt_record_last(df: DataFrame, column: str = "_corrupt_record") -> DataF
     return df.select(*[df[f"`{c}`"] for c in rest], df[column])
 
 
-def read_json_multiline(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+def read_json_multiline(
+    spark: SparkSession, uris: Sequence[str], schema: StructType | str | None = None, drop_empty: bool = False
+) -> DataFrame:
     """One JSON document per file; a top-level array gives one row per element. No timestamp inference."""
-    return spark.read.option("multiLine", True).json(list(visible_paths(spark, uris).values()))
+    reader = spark.read.options(multiLine=True, dropFieldIfAllNull=drop_empty)
+    return (reader if schema is None else reader.schema(as_schema(schema))).json(list(visible_paths(spark, uris).values()))
 
 
 def _element_text_schema(dtype: DataType, attribute_prefix: str = "_", value_tag: str = "_VALUE") -> DataType:
@@ -158,18 +168,23 @@ def _element_text_schema(dtype: DataType, attribute_prefix: str = "_", value_tag
     return StringType()
 
 
-def read_xml(spark: SparkSession, uris: Sequence[str], row_tag: str | None, repeated: Sequence[str] = ()) -> DataFrame:
+def read_xml(
+    spark: SparkSession, uris: Sequence[str], row_tag: str | None, repeated: Sequence[str] = (), schema: StructType | str | None = None
+) -> DataFrame:
     """One row per ``row_tag`` element of every file (plain and gzip alike).
 
     Attributes become ``_name`` columns with inferred types; element text
     stays text exactly as written (unescaped), text beside attributes is
     ``_VALUE``, and repeated child elements become arrays. Child elements
     named in ``repeated`` are arrays even in a batch where each occurs once.
+    With ``schema`` nothing is inferred: absent elements and attributes are NULL.
     """
     if not row_tag:
         raise ValueError("reading XML needs a row tag")
     reader = spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
     paths = list(visible_paths(spark, uris).values())
+    if schema is not None:
+        return reader.schema(as_schema(schema)).load(paths)
     inferred = _element_text_schema(reader.load(paths).schema)
     fields = [
         StructField(f.name, ArrayType(f.dataType, True), True) if f.name in repeated and not isinstance(f.dataType, ArrayType) else f
@@ -202,21 +217,34 @@ def read_files(
     row_tag: str | None = None,
     multiline: bool = False,
     schema: StructType | str | None = None,
+    types: StructType | str | None = None,
     drop_damaged: bool = False,
     repeated: Sequence[str] = (),
+    line_breaks: bool = True,
+    drop_empty: bool = False,
 ) -> DataFrame:
-    """Read ``uris`` with the reader ``file_type`` names; all files become one DataFrame."""
+    """Read ``uris`` with the reader ``file_type`` names; all files become one DataFrame.
+
+    ``schema`` declares all columns, in any format: others are dropped, absent
+    ones are NULL. ``types`` declares some columns' types; a column that no file
+    has stays absent, and the other columns are inferred.
+    """
     fmt = base_format(file_type)
     if not uris:
         raise ValueError("no files to read")
-    if fmt == "csv":
-        return read_csv(spark, uris)
-    if fmt == "parquet":
-        return read_parquet(spark, uris)
-    if fmt == "avro":
-        return read_avro(spark, uris)
-    if fmt == "xml":
-        return read_xml(spark, uris, row_tag, repeated)
-    if multiline:
-        return read_json_multiline(spark, uris)
-    return read_json_lines(spark, uris, schema, drop_damaged)
+
+    def read(schema: StructType | str | None) -> DataFrame:
+        if fmt == "csv":
+            return read_csv(spark, uris, schema, line_breaks)
+        if fmt in ("parquet", "avro"):
+            df = read_parquet(spark, uris) if fmt == "parquet" else read_avro(spark, uris)
+            return df if schema is None else df.to(as_schema(schema))
+        if fmt == "xml":
+            return read_xml(spark, uris, row_tag, repeated, schema)
+        if multiline:
+            return read_json_multiline(spark, uris, schema, drop_empty)
+        return read_json_lines(spark, uris, schema, drop_damaged, drop_empty)
+
+    if schema is None and types is not None:
+        schema = override_types(read(None).schema, types)
+    return read(schema)

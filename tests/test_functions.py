@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.functions import folders, shapes, text, times
+from feedlake.functions.times import parse_date
+from feedlake.plans.vulns import severity_band, tag_words
 
 
 def one_column(spark, values, dtype="string"):
@@ -210,3 +212,26 @@ def test_dates_need_a_time_behind_them_and_long_patterns_parse(spark):
     pattern = "[url:value = '" + "a\\'" * 20000 + "']"
     found = spark.createDataFrame([(pattern,)], "p string").select(F.length(F.regexp_extract("p", COMPARISON_PATTERN, 3))).first()[0]
     assert found == 60000
+
+
+def test_only_a_real_time_may_follow_a_date(spark):
+    good = ["2024-11-23", " 2024-11-23 ", "2024-11-23 7", "2024-11-23T10:00:00Z", "2024-11-23 23:59:59.5 +02:00", "2024-11-23T10:00"]
+    bad = ["2024-11-23 99:99 nope", "2024-11-23T24:00:00", "2024-11-23 10:60", "2024-11-23 nope", "2024-02-30", "2024-11-23T"]
+    frame = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    got = [r[0] for r in frame.select(parse_date("t")).collect()]
+    assert got == [dt.date(2024, 11, 23)] * len(good) + [None] * len(bad)
+
+
+def test_severity_bands_need_plain_numbers(spark):
+    cases = {"0": "NONE", "3.9": "LOW", " 7.5 ": "HIGH", "9": "CRITICAL", "NaN": None, "inf": None, "7.5d": None, "high": None, None: None}
+    frame = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert [r[0] for r in frame.select(severity_band(F.col("t"), F.lit("cvss"))).collect()] == list(cases.values())
+
+
+def test_tag_words_are_texts_only(spark):
+    cases = {
+        '["a", {"other": 1}]': ["a"], '[{"tags": ["b", 5, {"x": 1}, null]}, 7]': ["b"], '[{"tags": "c"}, "d"]': ["d"],
+        '"[\\"e\\"]"': ["e"], "[]": [], '["a", "a"]': ["a"],
+    }
+    frame = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert [r[0] for r in frame.select(tag_words(F.col("t"))).collect()] == list(cases.values())

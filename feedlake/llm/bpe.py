@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 from functools import lru_cache
 from itertools import chain, pairwise
 
@@ -22,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from feedlake.llm.texts import map_column
@@ -53,6 +53,8 @@ class Encoder:
         self.whole = BPE(vocab=self.ids, merges=merges, end_of_word_suffix=self.end)
         self.inner = BPE(vocab=self.ids, merges=merges)  # for fragments that don't end a word
         self.word = regex.compile(split["pattern"]["Regex"])
+        library = Tokenizer.from_str(definition)
+        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.special = special
         self.specials = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
@@ -62,8 +64,11 @@ class Encoder:
         self.known: dict[str, tuple[int, ...]] = {}
 
     def _word(self, word: str) -> tuple[int, ...]:
-        if not (word.isascii() and word.isprintable()):  # these bytes stand for themselves
-            word = "".join([self.letters[b] for b in word.encode()])
+        """Encode an ASCII word; printable characters stand for themselves in the vocabulary."""
+        return self._letters(word if word.isprintable() else "".join([self.letters[b] for b in word.encode()]))
+
+    def _letters(self, word: str) -> tuple[int, ...]:
+        """Encode a word written in the vocabulary's letters for bytes."""
         found: list[int] = []
         if len(word) > 12:  # shorter ones are merged sooner than searched for cuts
             cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.inside]
@@ -74,16 +79,19 @@ class Encoder:
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
         """Encode a chunk without white space that isn't remembered."""
-        known = self.known
+        known, parts = self.known, []
         if len(known) >= REMEMBERED:
             known.clear()
-        if chunk.isalpha():
+        if not chunk.isascii():
+            # Which characters are letters depends on the Unicode version, so the tokenizer's own splitter decides.
+            words = []
+            parts = [self._letters(word) for word, _ in self.splitter.pre_tokenize_str(chunk)]
+        elif chunk.isalpha():
             words = [chunk]
         elif chunk[-1] in ",." and chunk[:-1].isalpha():
             words = [chunk[:-1], chunk[-1]]
         else:
             words = self.word.findall(chunk)
-        parts = []
         for word in words:
             ids = known.get(word)
             if ids is None:
@@ -104,9 +112,12 @@ class Encoder:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            # Lower case letter by letter: str.lower would write a sigma at a word's end in another way.
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for chunk in filter(None, _SPACE.split(plain)) if _SEPARATORS.search(plain) else plain.split():
+            if part.isascii():
+                plain = part.lower()
+                chunks = filter(None, _SPACE.split(plain)) if _SEPARATORS.search(plain) else plain.split()
+            else:
+                chunks = filter(None, self.normalizer.normalize_str(part).split(" "))
+            for chunk in chunks:
                 found = known.get(chunk)
                 ids += self._chunk(chunk) if found is None else found
         return ids

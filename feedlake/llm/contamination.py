@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.texts import ROWS, words
-from feedlake.session import read_table
+from feedlake.session import read_table, work_dir
 
 #: Characters of benchmark text whose patterns a task holds at once; larger benchmarks are searched in several blocks.
 BLOCK_CHARS = 4_000_000
@@ -101,6 +101,11 @@ def _search(ids: list[str], texts: list[str | None], window: int, last: bool):
     return run
 
 
+def long_items(benchmark: DataFrame, least_words: int) -> DataFrame:
+    """Items of at least that many words; shorter ones, such as a bare "yes", say little about a leak."""
+    return benchmark.where(F.size(F.regexp_extract_all("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"), F.lit(0))) >= least_words)
+
+
 def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``doc_id, n_words``, the matched word ranges ``hits`` and the matched ``items``, for each row of ``docs``.
 
@@ -116,6 +121,7 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = 10
     )
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_CHARS) or 1
+    folder = work_dir(docs.sparkSession, "benchmark-hits")
     found = docs.select(
         "doc_id", F.col("text").cast("string").alias("text"), F.expr("array()").cast("array<int>").alias("hits"), F.expr("array()").cast("array<string>").alias("items")
     )
@@ -126,6 +132,10 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = 10
         last = k == blocks - 1
         schema = f"doc_id {kind}, {'' if last else 'text string, '}hits array<int>, items array<string>, n_words long"
         found = found.mapInArrow(_search([r.id for r in rows], [r.text for r in rows], window, last), schema)
+        if not last:
+            # Written out, so that neither a task nor the plan holds more than one block.
+            found.drop("n_words").write.parquet(f"{folder}/{k}")
+            found = docs.sparkSession.read.parquet(f"{folder}/{k}")
     return found.withColumn("items", F.array_sort(F.array_distinct("items")))
 
 

@@ -17,11 +17,10 @@ numbers and orders them all at once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlake.llm.texts import let
 from feedlake.session import read_table
 
 #: Words of a k-mer, bins of a fingerprint (a power of two), and bits that hold a k-mer's position.
@@ -34,11 +33,6 @@ _ENDS = 2 * [(b << _TOP) + (1 << _TOP) - 1 for b in range(-BINS // 2, BINS // 2)
 _UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\uA4CF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is named there."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _words(text: Column) -> Column:
     spaced = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, f"({_UNSPACED})", " $1 ")).otherwise(text)
     return F.array_remove(F.split(spaced, r"[ \t-\r]"), "")
@@ -67,7 +61,7 @@ def _parts(members: Column) -> Column:
         end = F.lit((1 << _TOP) - 1)
         return F.when(a.bitwiseAND(end) == end, F.lit(0)).otherwise(F.pmod(pair, F.lit(65535)).cast("int") + 1)
 
-    return _let(least, lambda found: F.transform(F.sequence(F.lit(0), F.lit(2 * BINS - 2), F.lit(2)), lambda i: part(found, i)))
+    return let(least, lambda found: F.transform(F.sequence(F.lit(0), F.lit(2 * BINS - 2), F.lit(2)), lambda i: part(found, i)))
 
 
 def order_minhash(text: Column) -> Column:
@@ -77,7 +71,7 @@ def order_minhash(text: Column) -> Column:
     texts have 64 zeros. Beyond 67 million words positions start anew, which
     may change the order within a part but never differs between equal texts.
     """
-    return _let(_let(_words(F.coalesce(text.cast("string"), F.lit(""))), _members), _parts)
+    return let(let(_words(F.coalesce(text.cast("string"), F.lit(""))), _members), _parts)
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -260,6 +260,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     document; a null doc_id comes first. Strings are judged on the input and
     never cross documents. Null texts count as empty and short texts stay whole.
     Rows that share a doc_id are one document: neither is earlier than the other.
+    Rows without one stand by a hash of their text; equal ones are one document.
 
     Returns ``doc_id, kept`` (the remaining UTF-8 bytes), ``n_bytes, n_removed,
     n_spans`` (maximal removed ranges), one row for each row of ``docs``.
@@ -267,8 +268,10 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     if length < 16:
         raise ValueError("length must be 16 or more")
     checkpoint_dir(docs.sparkSession)
-    none = -(2**63)
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(none)).alias("doc"), F.col("text").cast("string").alias("text"))
+    # The lowest quarter of all numbers stands for rows without an id, so that unlike texts never meet.
+    text = F.col("text").cast("string")
+    unnamed = F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(-(2**63))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc"), text.alias("text"))
 
     group = Window.partitionBy("name").orderBy("span", "doc", "place")
     same = Window.partitionBy("name", "span").orderBy("doc", "place")
@@ -306,7 +309,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         texts.join(found.groupBy("doc").agg(ranges.alias("ranges")), "doc", "left")
         .select("doc", "text", "ranges")
         .mapInArrow(_cut, "doc long, kept binary, n_bytes long, n_removed long, n_spans long")
-        .select(F.when(F.col("doc") != none, F.col("doc")).alias("doc_id"), "kept", "n_bytes", "n_removed", "n_spans")
+        .select(F.when(F.col("doc") >= -(2**62), F.col("doc")).alias("doc_id"), "kept", "n_bytes", "n_removed", "n_spans")
     )
 
 

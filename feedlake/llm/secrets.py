@@ -9,9 +9,10 @@ count as findings only if one owner alone has them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlake.llm.texts import let
 from feedlake.session import checkpoint_dir, read_table
 
 #: Kinds of findings in order, with their patterns, the group holding the value, and the least length of that value.
@@ -24,6 +25,8 @@ KINDS = {
 }
 #: Owners from which on a value counts as a copied example.
 EXAMPLE_OWNERS = 3
+#: Findings of a text that are located together.
+GROUP = 256
 
 
 def _found(text: Column, kind: str) -> Column:
@@ -35,14 +38,23 @@ def _found(text: Column, kind: str) -> Column:
     steps = F.zip_with(F.transform(F.split(text, pattern), F.length), F.arrays_zip(matches.alias("m"), values.alias("v")), lambda gap, m: F.struct(gap.alias("gap"), m["m"].alias("m"), m["v"].alias("v")))
     empty = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,value:bigint>>")
     order = list(KINDS).index(kind)
+    size = lambda step: step["gap"] + F.coalesce(F.length(step["m"]), F.lit(0))
 
     def add(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        end = start + F.coalesce(F.length(step["m"]), F.lit(0))
+        start, end = state["at"] + step["gap"], state["at"] + size(step)
         one = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"), end.alias("end"), F.xxhash64(step["v"]).alias("value"))
         return F.struct(end.alias("at"), F.when(F.length(step["v"]) >= least, F.array_append(state["found"], one)).otherwise(state["found"]).alias("found"))
 
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("found")), add, lambda s: s["found"])
+    def offsets(groups: Column) -> Column:
+        """Where each group of steps starts in the text."""
+        length = lambda group: F.aggregate(group, F.lit(0), lambda n, step: n + size(step))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(groups, start, lambda s, g: F.struct((s["at"] + length(g)).alias("at"), F.array_append(s["all"], s["at"]).alias("all")), lambda s: s["all"])
+
+    # Lists are only appended to within a group, so that time stays in proportion to the findings.
+    in_group = lambda group, at: F.aggregate(group, F.struct(at.alias("at"), empty.alias("found")), add, lambda s: s["found"])
+    grouped = let(steps, lambda s: F.transform(F.sequence(F.lit(1), F.size(s), F.lit(GROUP)), lambda i: F.slice(s, i, GROUP)))
+    found = let(grouped, lambda groups: F.flatten(F.zip_with(groups, offsets(groups), in_group)))
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
@@ -73,15 +85,18 @@ def find_secrets(docs: DataFrame, repository: str = "source", owner: str = "sour
         .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories"))
     )
     findings = rows.where(F.size("found") > 0).select("key", "found").distinct().select("key", F.inline("found"))
-    counted = findings.join(frequency, "value").groupBy("key").agg(
+    # A token is covered if another kind's finding before it ends behind its start, or one after it starts before its end.
+    other = F.col("kind") != "token"
+    before = F.max(F.when(other, F.col("end"))).over(Window.partitionBy("key").orderBy("start"))
+    after = F.min(F.when(other, F.col("start"))).over(Window.partitionBy("key").orderBy(F.desc("start")))
+    clear = F.coalesce(before <= F.col("start"), F.lit(True)) & F.coalesce(after >= F.col("end"), F.lit(True))
+    counted = findings.join(frequency, "value").withColumn("clear", clear).where(other | ((F.col("owners") == 1) & F.col("clear"))).groupBy("key").agg(
         F.array_sort(F.collect_list(F.struct("start", "order", "kind", "end", "value", "owners", "repositories"))).alias("counted")
     )
-    clear = lambda t, found: ~F.exists(found, lambda o: (o["kind"] != "token") & (o["start"] < t["end"]) & (t["start"] < o["end"]))
-    kept = F.filter("counted", lambda t: (t["kind"] != "token") | ((t["owners"] == 1) & clear(t, F.col("counted"))))
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,value:bigint,owners:bigint,repositories:bigint>>")
     return (
         rows.select("doc_id", "key").join(counted, "key", "left")
-        .select("doc_id", F.coalesce(kept, none).alias("found"))
+        .select("doc_id", F.coalesce("counted", none).alias("found"))
         .withColumn("live", F.size(F.filter("found", lambda s: s["owners"] < EXAMPLE_OWNERS)).cast("long"))
     )
 

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Rows handled at once, so that a task holds few texts as Python objects.
 ROWS = 256
@@ -15,6 +16,11 @@ ROWS = 256
 _WORD_BYTES = bytes(c if chr(c) in "0123456789abcdefghijklmnopqrstuvwxyz" or c > 127 else 32 for c in bytes(range(256)).lower())
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is named there."""
+    return F.transform(F.array(value), use)[0]
+
+
 def map_column(docs: DataFrame, column: str, function: Callable[[list[Any]], list[pa.Array]], added: str) -> DataFrame:
     """Replace ``column`` by the columns ``added`` ("name type, ..."), which ``function`` makes from a list of its values.
 

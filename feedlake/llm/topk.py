@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.session import read_table
+from feedlake.session import read_table, work_dir
 
 #: Queries scored at once; each needs a few numbers on the driver and in every task.
 BLOCK = 2048
@@ -131,9 +131,9 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     reach = F.coalesce(F.max(F.expr("aggregate(vector, 0D, (s, x) -> s + double(x) * x)")), F.lit(0.0))
     longest, n = vectors.agg(reach).first()[0], queries.count()
     blocks = -(-n // BLOCK) or 1
-    found = None
+    folder = work_dir(queries.sparkSession, "nearest")
     for b in range(blocks):
-        # Blocks of bounded size, so that any number of queries can be searched.
+        # Blocks of bounded size, each written before the next is read: the driver never holds more than one.
         rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).collect()
         if not rows:
             continue
@@ -141,10 +141,10 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
         most = max(longest, *(float((q.astype(float) ** 2).sum()) for q in own))  # bounds every inner product
         if most >= 2**62:
             raise ValueError("inner products exceed 64 bits")
-        part = _search_block(vectors, ids, own, int(most) + 1, k)
-        found = part if found is None else found.union(part)
-    if found is None:
+        _search_block(vectors, ids, own, int(most) + 1, k).write.mode("append").parquet(folder)
+    if not n:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    found = queries.sparkSession.read.parquet(folder)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

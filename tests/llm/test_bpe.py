@@ -28,6 +28,17 @@ def test_equals_library(text):
     check(text)
 
 
+def test_every_character_and_marks_in_a_row():
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    rng = random.Random(7)
+    marks = [c for c in characters if 0x300 <= ord(c) < 0x370 or 0x1DC0 <= ord(c) < 0x1E00 or 0x591 <= ord(c) < 0x5C8 or 0x1E000 <= ord(c) < 0x1E030]
+    texts = characters + ["".join(rng.choice([*marks[:40], *rng.choices(marks, k=9), "a", "é", " "]) for _ in range(12)) for _ in range(20000)]
+    for at in range(0, len(texts), 50000):
+        part = texts[at : at + 50000]
+        for text, want in zip(part, LIBRARY.encode_batch(part, add_special_tokens=False)):
+            assert ENCODER.encode(text) == want.ids, ascii(text)
+
+
 def test_special_tokens_long_words_and_forgetting(monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED", 3)
     for text in ("a<|endoftext|>B <|startoftext|>", "<|endoftext|>" * 3, "thewordsofthis" * 400, "é中" * 300, "they're we'll 'S", "x, y. ,z.,"):

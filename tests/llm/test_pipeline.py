@@ -17,7 +17,8 @@ def test_stages(spark, tmp_path):
     columns = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([(*d, len(d[1] or "")) for d in docs], columns).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(400)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # The second item is a single common word, which must not drop anything.
+    spark.createDataFrame([(1, passage), (2, "river"), (3, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     by_id = {r.doc_id: r for r in rows}
     assert len(rows) == len(by_id)

@@ -9,7 +9,7 @@ from feedlake.llm.repeats import without_repeats
 def brute_force(rows, length):
     """Mark every string that a smaller (doc_id, start) already has; rows of one doc_id are one document."""
     first = {}
-    texts = [(-1 if d is None else d, (t or "").encode()) for d, t in rows]
+    texts = [(-1 if d is None else d, (t or "").encode()) for d, t in rows]  # a single row may lack its id
     for doc, text in texts:
         for p in range(len(text) - length + 1):
             s = text[p : p + length]
@@ -72,3 +72,13 @@ def test_empty_table_and_clashing_columns(spark):
     assert without_repeats(empty).collect() == []
     odd = spark.createDataFrame([(1, "t", 5, "x")], "doc_id long, text string, doc long, place string")
     assert without_repeats(odd).first().n_bytes == 1
+
+
+def test_unlike_texts_without_ids_keep_every_byte(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randint(90, 400))) for _ in range(3000)]
+    docs = spark.createDataFrame([(None, t) for t in texts] + [(None, texts[0] + texts[1])], "doc_id long, text string")
+    got = without_repeats(docs).collect()
+    assert len(got) == 3001 and all(r.doc_id is None for r in got)
+    # Only the text that joins two others repeats anything, or they repeat it.
+    assert sum(r.n_removed > 0 for r in got) in (1, 2)

@@ -15,7 +15,10 @@ from feedlake.session import read_table, work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that a model learnt from the corpus' own labels scores under 0.5."""
+    """Documents that a model learnt from the corpus' own labels scores under 0.5.
+
+    Null and empty texts are scored as texts without words; repeated rows are judged alike.
+    """
     weights = toxicity.learn_from_labels(docs, read_table(spark, tables_dir, "labels"))
     scored = toxicity.score(docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text")), weights)
     return scored.where("score < 0.5").select("row.*")
@@ -27,19 +30,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without any ten words in a row from a benchmark item."""
+    """Documents without any ten words in a row from a benchmark item; items of fewer words drop none.
+
+    Null and empty texts stay, and repeated rows are judged alike.
+    """
     rows = docs.select(F.struct("*").alias("doc_id"), F.col("text").alias("text"))
-    found = contamination.find_benchmark_words(rows, read_table(spark, tables_dir, "benchmark"), window=10)
+    items = contamination.long_items(read_table(spark, tables_dir, "benchmark"), 10)
+    found = contamination.find_benchmark_words(rows, items, window=10)
     return found.where(F.size("items") == 0).select("doc_id.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by placeholders."""
+    """All documents, repeated rows too, with personal data replaced by placeholders; null texts become empty."""
     return pii.redacted(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document's token ids, with the text they decode to."""
+    """Each document's token ids, with the text they decode to; null and empty texts have none. Repeated rows stay."""
     return bpe.encode_texts(docs.select("doc_id", "text", "lang", "source"), bpe.vocabulary())
 
 

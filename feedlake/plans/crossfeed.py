@@ -6,12 +6,13 @@ dominates a feed is one partial row per task before anything is joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedlake.functions.folders import folder_day
 from feedlake.functions.text import IP_TYPES, cve_norm, ip_norm
+from feedlake.functions.times import utc_wall_clock
 from feedlake.operators.quantiles import nearest_rank_quantiles
 from feedlake.plans import sqlparts as _s
 from feedlake.plans.noise import noise_rows, noise_with_folders
@@ -127,6 +128,24 @@ def unified_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cve_exploit_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each current vulnerability the first day that an advisory, an event and an exploiting scanner named it."""
+    files = read_table(spark, tables_dir, "landing_files").select("file_id", folder_day("path").alias("day")).where("day is not null")
+
+    def first_day(table: str, cves: Column, name: str) -> DataFrame:
+        # Each file's ids are reduced to one row before the days are joined.
+        named = read_table(spark, tables_dir, table).where(F.col("junk").isNull() if table == "scanner_noise" else F.lit(True))
+        ids = named.select("file_id", F.explode(cves).alias("cve")).select("file_id", cve_norm("cve").alias("cve_id")).distinct()
+        return ids.join(files, "file_id").groupBy("cve_id").agg(F.min("day").alias(name))
+
+    in_event = F.transform(F.filter("Event.Attribute", lambda a: a["type"] == "vulnerability"), lambda a: a["value"])
+    current = current_vulnerabilities(read_table(spark, tables_dir, "vulnerabilities"), read_table(spark, tables_dir, "landing_files"))
+    found = current.select("cve_id", F.to_date(utc_wall_clock(F.col("published"))).alias("published_day"))
+    for table, cves, name in (("advisories", F.col("cves"), "advisory_day"), ("threat_events", in_event, "report_day"), ("scanner_noise", F.col("cve"), "scan_day")):
+        found = found.join(first_day(table, cves, name), "cve_id", "left")
+    return found.withColumn("days_to_exploit", F.date_diff("scan_day", "published_day"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 NOISE_PORT_SURGES_SQL = f"""
@@ -179,3 +198,15 @@ SELECT kind, CASE WHEN kind = 'url' THEN trim(v) ELSE lower(trim(v)) END AS valu
        count(DISTINCT id) FILTER (WHERE src = 1) AS n_stix, count(*) FILTER (WHERE src = 2) AS noise_rows, count(*) FILTER (WHERE bad) AS malicious_rows,
        bool_or(src = 3) AS is_benign, CAST(count(DISTINCT src) AS INTEGER) AS n_sources, min({_s.folder_day('f.path')}) AS first_day, max({_s.folder_day('f.path')}) AS last_day
 FROM k LEFT JOIN landing_files f USING (file_id) WHERE kind IS NOT NULL AND trim(v) <> '' GROUP BY 1, 2"""
+
+
+CVE_EXPLOIT_TIMELINE_SQL = CURRENT_VULNERABILITIES_CTE + f""",
+d AS (SELECT file_id, {_s.folder_day('f.path')} AS day FROM landing_files f WHERE day IS NOT NULL),
+m AS (SELECT file_id, unnest(cves) AS cve, 'a' AS kind FROM advisories
+      UNION ALL SELECT file_id, x.value, 'e' FROM (SELECT file_id, unnest(Event.Attribute) AS x FROM threat_events) WHERE x.type = 'vulnerability'
+      UNION ALL SELECT file_id, unnest(cve), 's' FROM scanner_noise WHERE junk IS NULL),
+g AS (SELECT upper(trim(cve)) AS cve_id, min(day) FILTER (WHERE kind = 'a') AS advisory_day, min(day) FILTER (WHERE kind = 'e') AS report_day,
+             min(day) FILTER (WHERE kind = 's') AS scan_day FROM m JOIN d USING (file_id) GROUP BY 1)
+SELECT cve_id, CAST(published AS DATE) AS published_day, advisory_day, report_day, scan_day,
+       CAST(scan_day - CAST(published AS DATE) AS INTEGER) AS days_to_exploit
+FROM cur LEFT JOIN g USING (cve_id)"""

@@ -85,13 +85,13 @@ class Encoder:
         if not chunk.isascii():
             # Which characters are letters depends on the Unicode version, so the tokenizer's own splitter decides.
             words = []
-            parts = [self._letters(word) for word, _ in self.splitter.pre_tokenize_str(chunk)]
+            parts = [self._letters(word) for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
         elif chunk.isalpha():
-            words = [chunk]
+            words = [chunk.lower()]
         elif chunk[-1] in ",." and chunk[:-1].isalpha():
-            words = [chunk[:-1], chunk[-1]]
+            words = [chunk[:-1].lower(), chunk[-1]]
         else:
-            words = self.word.findall(chunk)
+            words = self.word.findall(chunk.lower())
         for word in words:
             ids = known.get(word)
             if ids is None:
@@ -112,12 +112,8 @@ class Encoder:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            if part.isascii():
-                plain = part.lower()
-                chunks = filter(None, _SPACE.split(plain)) if _SEPARATORS.search(plain) else plain.split()
-            else:
-                chunks = filter(None, self.normalizer.normalize_str(part).split(" "))
-            for chunk in chunks:
+            plain = part.lower() if part.isascii() else part
+            for chunk in filter(None, _SPACE.split(plain)) if _SEPARATORS.search(plain) else plain.split():
                 found = known.get(chunk)
                 ids += self._chunk(chunk) if found is None else found
         return ids

@@ -8,8 +8,9 @@ from pyarrow import fs
 
 
 def store_address(uri: str) -> str:
-    """The address under Arrow's scheme names: Spark's ``s3a://`` and ``s3n://`` are ``s3://`` there."""
+    """The address under Arrow's scheme names: ``s3a://`` and ``s3n://`` are ``s3://`` there, ``wasbs://`` is ``abfss://``."""
     uri = re.sub(r"^s3[an]://", "s3://", uri)
+    uri = re.sub(r"^wasbs?://([^@/]+)@([^./]+)\.blob\.", r"abfss://\1@\2.dfs.", uri)
     return re.sub(r"^file:/+", "/", uri)
 
 

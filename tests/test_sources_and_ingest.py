@@ -316,3 +316,12 @@ def test_command_line_load(spark, tmp_path, capsys):
     assert (out["status"], out["n_files"], out["n_rows"]) == ("created", 1, 2)
     assert main(args[:-2] + ["--mode", "merge"]) == 2
     assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"status": "refused", "reason": "bad_mode"}
+
+
+def test_older_azure_addresses_open_like_new_ones():
+    new = "abfss://box@account.dfs.core.windows.net/feed/a.json"
+    assert store_address("wasbs://box@account.blob.core.windows.net/feed/a.json") == new == store_address(new)
+
+
+def test_a_line_break_behind_a_period_is_refused():
+    assert argument_problem(("json",), None, "day", "append", "2024/11\n", False) == "bad_period"

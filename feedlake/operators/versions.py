@@ -31,7 +31,7 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
 
 
 def version_partials(
-    df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column], payload: Sequence[str | Column], source: str
+    df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column], payload: Sequence[str | Column], source: str | Column
 ) -> DataFrame:
     """Per ``(key, source)``: the best version (a struct of order then payload columns) and the row count."""
     keys = [key] if isinstance(key, str) else list(key)

@@ -9,7 +9,7 @@ take DataFrames so they can run on any source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -50,10 +50,10 @@ def event_rows(events: DataFrame, files: DataFrame, lists: bool = True) -> DataF
     return ev.join(files.select("file_id", "path", "feed", "modified_at"), "file_id")
 
 
-def event_partials(events: DataFrame, files: DataFrame, lists: bool = True) -> DataFrame:
-    """Per (event id, file): that file's newest version of the event and its row count."""
+def event_partials(events: DataFrame, files: DataFrame, lists: bool = True, source: str | Column = "path") -> DataFrame:
+    """Per (event id, file, or another ``source``): its newest version of the event and its row count."""
     rows = event_rows(events, files, lists)
-    return version_partials(rows, "event_id", _EVENT_ORDER, ["feed", "event"], source="path")
+    return version_partials(rows, "event_id", _EVENT_ORDER, ["feed", "event"], source=source)
 
 
 def current_events(events: DataFrame, files: DataFrame, lists: bool = True) -> DataFrame:
@@ -243,18 +243,23 @@ BLOCKLIST_KINDS = {
 }
 
 
+def blocklist_kind(attr_type: Column) -> Column:
+    """The kind of blocklist entry an attribute type makes, NULL for types that are not exported."""
+    kind = F.lit(None).cast("string")
+    for t, k in BLOCKLIST_KINDS.items():
+        kind = F.when(attr_type == t, F.lit(k)).otherwise(kind)
+    return kind
+
+
 def blocklist_export(spark: SparkSession, tables_dir: str, since: str = "2024-12-01 00:00:00") -> DataFrame:
     """Actionable indicators of recent current events, minus addresses of known benign services.
 
     ``since`` is a UTC date-time; versions from then on count.
     """
-    kind = F.lit(None).cast("string")
-    for t, k in BLOCKLIST_KINDS.items():
-        kind = F.when(F.col("attr_type") == t, F.lit(k)).otherwise(kind)
     flat = (
         _flat(spark, tables_dir)
         .where(F.col("to_ids") & (F.col("version_ts") >= parse_timestamp(F.lit(since), assume_utc=True)))
-        .withColumn("kind", kind)
+        .withColumn("kind", blocklist_kind(F.col("attr_type")))
         .where(F.col("kind").isNotNull())
     )
     benign = read_table(spark, tables_dir, "benign_services").select(ip_norm("ip").alias("value_norm")).distinct()

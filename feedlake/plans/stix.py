@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.times import parse_timestamp
+from feedlake.functions.text import value_norm
+from feedlake.functions.times import parse_date, parse_timestamp
 from feedlake.operators.versions import BEST, latest_by_key
 from feedlake.plans import sqlparts as _s
-from feedlake.session import read_table
+from feedlake.plans.events import CURRENT_EVENTS_CTE, current_events
+from feedlake.session import read_table, work_dir
 
 # One comparison of a STIX pattern: [object-type:property = 'value'].
 COMPARISON_PATTERN = r"\[([A-Za-z0-9_-]+):([^\]]+?)\s*=\s*'([^'\\]*+(?:\\.[^'\\]*+)*+)'\s*\]"
@@ -104,6 +106,96 @@ def stix_object_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.select("id", F.col("component").alias("cluster_id"), F.col("component_size").cast("long").alias("cluster_size"))
 
 
+# ---------------------------------------------------------------- publishing indicators
+
+# Name space (RFC 9562) of the ids that published indicators get.
+INDICATOR_NAMESPACE = "5f0c1f6e-3b0a-4d53-9a6e-2c8f7d1e4b90"
+# STIX object and property by attribute type; other types are not published.
+PATTERN_PROPERTIES = {
+    "ip-src": "ipv4-addr:value",
+    "ip-dst": "ipv4-addr:value",
+    "domain": "domain-name:value",
+    "hostname": "domain-name:value",
+    "url": "url:value",
+    "md5": "file:hashes.MD5",
+    "sha256": "file:hashes.'SHA-256'",
+    "email-src": "email-addr:value",
+}
+_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC"}
+_BUNDLE_SCHEMA = (
+    "objects array<struct<id:string,pattern:string,valid_from:timestamp,labels:array<string>,"
+    "external_references:array<struct<external_id:string>>>>"
+)
+
+
+def name_uuid(name: Column, namespace: str = INDICATOR_NAMESPACE) -> Column:
+    """The version 5 UUID of a name: the same for the same name in every run."""
+    digest = F.sha1(F.concat(F.unhex(F.lit(namespace.replace("-", ""))), name.cast("binary")))
+    part = lambda start, length: F.substring(digest, start, length)
+    variant = F.translate(part(17, 1), "0123456789abcdef", "89ab89ab89ab89ab")
+    return F.concat(part(1, 8), F.lit("-"), part(9, 4), F.lit("-5"), part(14, 3), F.lit("-"), variant, part(18, 3), F.lit("-"), part(21, 12))
+
+
+def indicator_pattern(attr_type: Column, value: Column) -> Column:
+    """The STIX pattern that matches an attribute's value; NULL for types that have none and for empty values."""
+    subject = F.lit(None).cast("string")
+    for t, p in PATTERN_PROPERTIES.items():
+        subject = F.when(attr_type == t, F.lit(p)).otherwise(subject)
+    subject = F.when(subject.startswith("ipv4") & value.contains(":"), F.lit("ipv6-addr:value")).otherwise(subject)
+    quoted = F.regexp_replace(value, r"([\\'])", r"\\$1")
+    return F.when(value != "", F.concat(F.lit("["), subject, F.lit(" = '"), quoted, F.lit("']")))
+
+
+def indicator_bundles(current: DataFrame) -> DataFrame:
+    """One STIX 2.1 bundle (JSON text, column ``value``) per current event that has indicators for detection.
+
+    A bundle is built from its event's own row, without a shuffle. Events of
+    unknown time are valid from 1970 on and labelled ``undated``.
+    """
+    pattern = lambda a: F.when(a["to_ids"], indicator_pattern(a["type"], value_norm(a["type"], a["value"])))
+    patterns = F.array_distinct(F.filter(F.transform("event.Attribute", pattern), lambda p: p.isNotNull()))
+    events = current.select("event_id", "version_ts", parse_date(F.col("event.date")).cast("timestamp").alias("day"), patterns.alias("patterns"))
+    changed = F.coalesce("version_ts", F.timestamp_seconds(F.lit(0)))
+    indicator = lambda p: F.struct(
+        F.lit("indicator").alias("type"),
+        F.lit("2.1").alias("spec_version"),
+        # A pattern shows where it ends, so no two pairs of pattern and event share a name.
+        F.concat(F.lit("indicator--"), name_uuid(F.concat(p, F.col("event_id")))).alias("id"),
+        F.least("day", changed).alias("created"),
+        changed.alias("modified"),
+        changed.alias("valid_from"),
+        p.alias("pattern"),
+        F.lit("stix").alias("pattern_type"),
+        F.when(F.col("version_ts").isNull(), F.array(F.lit("undated"))).alias("labels"),
+        F.array(F.struct(F.lit("threat event").alias("source_name"), F.col("event_id").alias("external_id"))).alias("external_references"),
+    )
+    bundle = F.struct(
+        F.lit("bundle").alias("type"),
+        F.concat(F.lit("bundle--"), name_uuid(F.col("event_id"))).alias("id"),
+        F.transform("patterns", indicator).alias("objects"),
+    )
+    return events.where(F.size("patterns") > 0).select(F.to_json(bundle, _TIMES).alias("value"))
+
+
+def published_indicators(spark: SparkSession, location: str) -> DataFrame:
+    """The indicators in published bundles: ``event_id, pattern, valid_from, indicator_id``."""
+    objects = spark.read.schema(_BUNDLE_SCHEMA).options(**_TIMES).json(location).select(F.inline("objects"))
+    return objects.select(
+        F.col("external_references")[0]["external_id"].alias("event_id"),
+        "pattern",
+        F.when(F.col("labels").isNull(), F.col("valid_from")).alias("valid_from"),
+        F.col("id").alias("indicator_id"),
+    )
+
+
+def stix_indicator_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the indicators of current events as STIX bundles, one a line, and list what the bundles hold."""
+    location = work_dir(spark, "stix-indicators")
+    current = current_events(read_table(spark, tables_dir, "threat_events"), read_table(spark, tables_dir, "landing_files"))
+    indicator_bundles(current).write.text(location)
+    return published_indicators(spark, location)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 LATEST_OBJECTS_CTE = f"""
@@ -143,3 +235,18 @@ def bundle_objects(bundles: DataFrame) -> DataFrame:
     Columns: ``bundle_id`` then the object keys the load inferred.
     """
     return bundles.select(F.col("id").alias("bundle_id"), F.explode("objects").alias("o")).select("bundle_id", "o.*")
+
+STIX_INDICATOR_EXPORT_SQL = CURRENT_EVENTS_CTE + rf""",
+v AS (SELECT event_id, version_ts, attr_type, value_norm, replace(replace(value_norm, '\', '\\'), '''', '\''') AS quoted
+      FROM flat WHERE to_ids AND value_norm <> ''),
+p AS (SELECT DISTINCT event_id, version_ts, '[' || CASE
+             WHEN attr_type IN ('ip-src', 'ip-dst') THEN CASE WHEN contains(value_norm, ':') THEN 'ipv6-addr:value' ELSE 'ipv4-addr:value' END
+             WHEN attr_type IN ('domain', 'hostname') THEN 'domain-name:value' WHEN attr_type = 'url' THEN 'url:value'
+             WHEN attr_type = 'md5' THEN 'file:hashes.MD5' WHEN attr_type = 'sha256' THEN 'file:hashes.''SHA-256'''
+             WHEN attr_type = 'email-src' THEN 'email-addr:value' END || ' = ''' || quoted || ''']' AS pattern
+      FROM v),
+h AS (SELECT *, sha1(unhex('{INDICATOR_NAMESPACE.replace("-", "")}') || encode(pattern || event_id)) AS d FROM p WHERE pattern IS NOT NULL)
+SELECT event_id, pattern, version_ts AS valid_from,
+       'indicator--' || d[1:8] || '-' || d[9:12] || '-5' || d[14:16] || '-' || translate(d[17], '0123456789abcdef', '89ab89ab89ab89ab')
+       || d[18:20] || '-' || d[21:32] AS indicator_id
+FROM h"""

@@ -19,11 +19,12 @@ from pyspark.sql.types import StructType
 from feedlake.functions.folders import path_folder
 from feedlake.functions.times import STAMP_GRAINS, stamp_column, stamp_value
 from feedlake.operators.rules import apply_feed_rule
+from feedlake.sinks.doubles import FILE_COLUMN, LOAD_COLUMN
 from feedlake.sinks.schemas import merge_schemas
 from feedlake.sinks.tables import WRITE_MODES, FeedTable
 from feedlake.sources.declared import common_schema
 from feedlake.sources.manifest import filter_file_type, list_files, select_catchup, select_period
-from feedlake.sources.readers import FORMATS, read_files
+from feedlake.sources.readers import FORMATS, read_files, source_file
 
 _PERIOD_ANY = re.compile(r"[0-9]+(/[0-9]+){0,3}")
 _PERIOD_CATCHUP = re.compile(r"[0-9]{4}/[0-9]{2}/[0-9]{2}(/[0-9]{2})?")
@@ -39,6 +40,7 @@ class FeedSpec:
     string) declares the record schema, which saves the inference pass over all
     selected files and pins every batch to the same columns and types.
     ``types`` declares the types of some columns only, where a batch has them.
+    ``origins`` keeps each row's file and load, by which double loads can be removed.
     Without ``line_breaks`` inside CSV fields, large files are split over tasks.
     """
 
@@ -57,6 +59,7 @@ class FeedSpec:
     types: str | None = None
     repeated: tuple[str, ...] = ()
     line_breaks: bool = True
+    origins: bool = False
 
 
 @dataclass(frozen=True)
@@ -156,6 +159,8 @@ def schema_of_all(spark: SparkSession, spec: FeedSpec, groups: Iterable[list[str
 def build_batch(spark: SparkSession, spec: FeedSpec, uris: list[str], load_time: dt.datetime) -> DataFrame:
     """Read the files, stamp the batch with the load time and apply the feed's rule."""
     df = read_records(spark, spec, uris)
+    if spec.origins:
+        df = df.withColumn(FILE_COLUMN, source_file())
     df = df.withColumn(spec.stamp_column, stamp_column(load_time, spec.stamp_grain))
     return apply_feed_rule(df, spec.rule, spec.stamp_column)
 
@@ -233,6 +238,8 @@ def ingest(
         if not uris:
             continue
         batch = build_batch(spark, spec, uris, load_time)
+        if spec.origins:
+            batch = batch.withColumn(LOAD_COLUMN, F.lit(table.new_load_name()))
         mode = spec.mode if i == 0 else "append"
         record = table.write(batch, mode, n_files=len(uris), stamp=stamp, files=[(r["path"], r["modification_time"]) for r in chosen_files])
         n_files, n_rows, load_id = n_files + len(uris), n_rows + record.n_rows, record.load_id

@@ -57,6 +57,19 @@ def _left_aside(location: str) -> list[str]:
     return [f"{location}/{_ASIDE}/{r}" for r in sorted(runs) if exists(f"{folder}/{r}/_SUCCESS") and not exists(f"{folder}/{r}/_REPLACED")]
 
 
+def rewrite_partitions(spark: SparkSession, location: str, partition: str, schema: StructType, rows: DataFrame) -> None:
+    """Replace the partitions that ``rows`` fall into by these rows, which may come from the table itself."""
+    aside = f"{location}/{_ASIDE}/{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy(partition).option("timeZone", "UTC").parquet(aside)
+    _replace_partitions(spark, location, partition, schema, aside)
+
+
+def finish_rewrites(spark: SparkSession, location: str, partition: str, schema: StructType) -> None:
+    """Put in place what a stopped rewrite left aside."""
+    for aside in _left_aside(location):
+        _replace_partitions(spark, location, partition, schema, aside)
+
+
 def compact_files(spark: SparkSession, location: str, partition: str, schema: StructType | None = None, file_bytes: int = FILE_BYTES) -> int:
     """Compact a Parquet table that is partitioned by one column; returns the number of partitions rewritten.
 
@@ -67,23 +80,19 @@ def compact_files(spark: SparkSession, location: str, partition: str, schema: St
     location = location.rstrip("/")
     if schema is None:
         schema = spark.read.option("mergeSchema", True).parquet(location).schema
-    left = _left_aside(location)
-    for aside in left:
-        _replace_partitions(spark, location, partition, schema, aside)
+    finish_rewrites(spark, location, partition, schema)
     files = data_files(spark, location).cache()
     crowded = files.join(crowded_partitions(files, file_bytes).select("folder"), "folder")
     before = F.sum("length").over(Window.partitionBy("folder").orderBy("uri")) - F.col("length")
     packs = crowded.withColumn("pack", F.floor(before / (2 * file_bytes)))
     folders = sorted(r["folder"] for r in packs.select("folder").distinct().collect())
     if folders:
-        aside = f"{location}/{_ASIDE}/{uuid.uuid4().hex[:12]}"
         rows = spark.read.schema(schema).options(basePath=location, timeZone="UTC").parquet(*(f"{location}/{f}" for f in folders))
         # Spark reports paths as addresses; files of two partitions may share a name.
         address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         name = lambda path: F.array_join(F.slice(F.split(path, "/"), -2, 2), "/")
         pack = packs.select(name("uri").alias("_file"), F.col("pack").alias("_pack"))
         packed = rows.withColumn("_file", name(address)).join(pack, "_file").repartition(partition, "_pack").drop("_file", "_pack")
-        packed.write.partitionBy(partition).option("timeZone", "UTC").parquet(aside)
-        _replace_partitions(spark, location, partition, schema, aside)
+        rewrite_partitions(spark, location, partition, schema, packed)
     files.unpersist()
     return len(folders)

@@ -317,6 +317,10 @@ class FeedTable:
         latest = self._latest()
         return latest["load_id"] + 1 if latest else 1
 
+    def new_load_name(self) -> str:
+        """A name for the next load that sorts after all earlier ones, also after a load that stopped unrecorded."""
+        return f"{self._next_load():010d}-{time.time_ns():020d}"
+
     def _record_files(self, files: Sequence[tuple[str, dt.datetime]]) -> None:
         """List a load's files before its history row; without that row, they don't count."""
         import pyarrow as pa

@@ -9,6 +9,7 @@ format; Spark picks the codec from the extension.
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -29,6 +30,8 @@ FORMATS = ("csv", "json", "stix", "xml", "avro", "parquet")
 # date and time, optional fraction and zone). Digit-only ids and bare dates stay text.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS][XXX]"
 
+_SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:/+|^/+"
+
 _AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
@@ -60,12 +63,18 @@ def visible_paths(spark: SparkSession, uris: Sequence[str]) -> dict[str, str]:
     if not hidden:
         return {u: u for u in uris}
     folder = work_dir(spark, "visible")
-    copies = {u: f"{folder}/{i}/copy{posixpath.basename(u)}" for i, u in enumerate(hidden)}
+    copies = {u: f"{folder}/{re.sub(_SCHEME, '', posixpath.dirname(u))}/copy{posixpath.basename(u)}" for u in hidden}
     files = spark.createDataFrame(list(copies.items()), "uri string, copy string")
     files.repartition(min(len(copies), spark.sparkContext.defaultParallelism)).mapInArrow(_copy_files, files.schema).count()
     return {u: copies.get(u, u) for u in uris}
 
 
+def source_file() -> Column:
+    """The path, without scheme, of the file that a row comes from, also where a copy of that file was read."""
+    original = F.regexp_replace(F.input_file_name(), "^.*/visible-[0-9a-f]{12}/(.*/)copy([^/]+)$", "$1$2")
+    return F.regexp_replace(original, _SCHEME, "")
+
+
 def read_csv(spark: SparkSession, uris: Sequence[str], schema: StructType | str | None = None, line_breaks: bool = True) -> DataFrame:
     """CSV with a header row: every column is text, matched by header name.
 

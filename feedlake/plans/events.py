@@ -223,10 +223,8 @@ def benign_providers(benign: DataFrame) -> DataFrame:
 
 def indicator_benign_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IP indicators that belong to known benign services, for false-positive suppression."""
-    ind = _ip_indicators(spark, tables_dir).groupBy(F.col("value_norm").alias("ip")).agg(
-        F.countDistinct("event_id").alias("n_events"),
-        F.countDistinct(F.when(F.col("to_ids"), F.col("event_id"))).alias("to_ids_events"),
-    )
+    per_event = _ip_indicators(spark, tables_dir).groupBy(F.col("value_norm").alias("ip"), "event_id").agg(F.bool_or("to_ids").alias("to_ids"))
+    ind = per_event.groupBy("ip").agg(F.count(F.lit(1)).alias("n_events"), F.count_if("to_ids").alias("to_ids_events"))
     prov = benign_providers(read_table(spark, tables_dir, "benign_services"))
     return ind.join(prov, "ip").select("ip", "n_events", "providers", "to_ids_events")
 
@@ -262,9 +260,8 @@ def blocklist_export(spark: SparkSession, tables_dir: str, since: str = "2024-12
         .withColumn("kind", blocklist_kind(F.col("attr_type")))
         .where(F.col("kind").isNotNull())
     )
-    benign = read_table(spark, tables_dir, "benign_services").select(ip_norm("ip").alias("value_norm")).distinct()
-    ips = flat.where(F.col("kind") == "ip").join(benign, "value_norm", "left_anti")
-    kept = flat.where(F.col("kind") != "ip").unionByName(ips)
+    benign = read_table(spark, tables_dir, "benign_services").select(ip_norm("ip").alias("ip")).distinct()
+    kept = flat.join(benign, (F.col("kind") == "ip") & (F.col("value_norm") == F.col("ip")), "left_anti")
     return kept.groupBy("kind", "value_norm").agg(
         F.countDistinct("event_id").alias("n_events"), F.max("version_ts").alias("last_seen")
     )

@@ -47,14 +47,14 @@ def feed_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_counts(df: DataFrame, source: str = "file_id") -> DataFrame:
     """One row: rows, distinct rows ignoring ``source``, and repeats within one source.
 
-    Rows are first counted per distinct full row (including the source), then
-    those groups are counted per row without the source, so the second
-    shuffle only moves distinct rows.
+    Rows are compared by a SHA-256 of their content, so only digests are
+    shuffled: first counted per source, then over all sources.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    rest = [F.col(f"`{c}`") for c in df.columns if c != source]
-    exact = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    by_content = exact.groupBy(*rest).agg(F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_k"))
+    rest = F.struct(*(F.col(f"`{c}`") for c in df.columns if c != source))
+    # As JSON every field has its name, NULLs included, and times keep their microseconds.
+    text = F.to_json(rest, {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"})
+    exact = df.groupBy(F.sha2(text, 256).alias("_content"), F.col(f"`{source}`")).agg(F.count(F.lit(1)).alias("_c"))
+    by_content = exact.groupBy("_content").agg(F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_k"))
     return by_content.agg(
         F.sum("_c").cast("long").alias("n_rows"),
         F.count(F.lit(1)).cast("long").alias("n_distinct"),

@@ -79,8 +79,12 @@ def product_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_cves"), F.count_if(F.col("n_exploited").isNull()).alias("n_unknown"), F.max("base_score").alias("worst_score"),
         F.count_if(F.col("n_exploited") > 0).alias("n_known_exploited"), F.count("seen").alias("n_scanned"),
     )
-    addresses = affected.join(scans.where(F.col("ip_norm").isNotNull()), "cve_id").select("product", "ip_norm").distinct()
-    addresses = addresses.groupBy("product").agg(F.count(F.lit(1)).alias("n_scanner_ips"))
+    # Many products share their scanned CVEs; addresses are counted once for each such set.
+    scanned = affected.join(seen, "cve_id", "left_semi")
+    sets = scanned.groupBy("product").agg(F.sha2(F.to_json(F.sort_array(F.collect_set("cve_id"))), 256).alias("cve_set"))
+    members = scanned.join(sets, "product").select("cve_set", "cve_id").distinct()
+    per_set = members.join(scans.where(F.col("ip_norm").isNotNull()), "cve_id").select("cve_set", "ip_norm").distinct()
+    addresses = sets.join(per_set.groupBy("cve_set").agg(F.count(F.lit(1)).alias("n_scanner_ips")), "cve_set").drop("cve_set")
     counts = named.groupBy("product").agg(F.countDistinct("advisory_id").alias("n_advisories"))
     zeros = ["n_cves", "n_unknown", "n_known_exploited", "n_scanned", "n_scanner_ips"]
     return counts.join(facts, "product", "left").join(addresses, "product", "left").fillna(0, zeros).select(

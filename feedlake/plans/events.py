@@ -463,23 +463,18 @@ SELECT org_name, CAST(max(n) AS BIGINT) AS n_events,
 FROM r GROUP BY org_name"""
 
 
-def attribute_heavy_hitters(events: DataFrame, min_share: float = 0.01) -> DataFrame:
+def attribute_heavy_hitters(events: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Attribute values making up at least ``min_share`` of all delivered non-null attribute elements.
 
-    Counts are combined map-side per value before the shuffle, so a value
-    that dominates the feed is one partial count per task. The total is one
-    scalar. Shares are exact, well within the error such a report allows.
+    One scan fills a frequent-items sketch per task, of bounded size whatever
+    the number of values. Shares are at most ``4 / tracked`` too high.
     """
-    values = events.select(F.explode("Event.Attribute").alias("a")).select(
-        value_norm(F.col("a.type"), F.col("a.value")).alias("value_norm")
-    ).where(F.col("value_norm").isNotNull())
-    counts = values.groupBy("value_norm").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return counts.select("value_norm", F.lit(None).cast("double").alias("est_share")).limit(0)
-    return counts.where(F.col("n") >= F.lit(min_share * total)).select(
-        "value_norm", (F.col("n") / F.lit(float(total))).alias("est_share")
-    )
+    values = events.select(F.explode("Event.Attribute").alias("a")).select(value_norm(F.col("a.type"), F.col("a.value")).alias("v")).where("v IS NOT NULL")
+    # More values than this can't have the share.
+    most = int(2 / min_share)
+    top = values.agg(F.count(F.lit(1)).alias("total"), F.call_function("approx_top_k", F.col("v"), F.lit(most), F.lit(tracked)).alias("top"))
+    shares = top.select("total", F.inline("top")).select(F.col("item").alias("value_norm"), (F.col("count") / F.col("total")).alias("est_share"))
+    return shares.where(F.col("est_share") >= min_share)
 
 
 def attribute_heavy_hitters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,6 +61,29 @@ def reporter_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.join(middle, F.col("org_name").eqNullSafe(F.col("org")), "left").drop("org")
 
 
+def addresses_per_set(members: DataFrame, scans: DataFrame, common: int = 1000) -> DataFrame:
+    """Distinct addresses that scanned any CVE of each set: ``cve_set, n_scanner_ips``.
+
+    ``members`` holds distinct ``cve_set, cve_id`` and ``scans`` distinct ``ip_norm, cve_id``.
+    CVEs that at least ``common`` addresses scanned would pair nearly every set with nearly
+    every address. For these, addresses are counted by the combination of such CVEs that they
+    scanned; only the addresses of other CVEs are listed for each set.
+    """
+    often = scans.groupBy("cve_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= common).select("cve_id")
+    combined = F.sort_array(F.collect_list("cve_id"))
+    of_address = scans.join(often, "cve_id").groupBy("ip_norm").agg(combined.alias("scanned"))
+    of_set = members.join(often, "cve_id").groupBy("cve_set").agg(combined.alias("held"))
+    sizes = of_address.groupBy("scanned").agg(F.count(F.lit(1)).alias("n"))
+    held = of_set.select("held").distinct().select("held", F.explode("held").alias("cve_id"))
+    meeting = held.join(sizes.select("scanned", "n", F.explode("scanned").alias("cve_id")), "cve_id").select("held", "scanned", "n").distinct()
+    by_common = of_set.join(meeting.groupBy("held").agg(F.sum("n").alias("n")), "held").select("cve_set", "n")
+    # Addresses that a common CVE of the set has already counted are left out.
+    rare = scans.join(often, "cve_id", "left_anti").join(of_address, "ip_norm", "left")
+    listed = members.join(of_set, "cve_set", "left").join(rare, "cve_id").where(~F.coalesce(F.arrays_overlap("held", "scanned"), F.lit(False)))
+    by_rare = listed.select("cve_set", "ip_norm").distinct().groupBy("cve_set").agg(F.count(F.lit(1)).alias("n"))
+    return by_common.unionByName(by_rare).groupBy("cve_set").agg(F.sum("n").alias("n_scanner_ips"))
+
+
 def product_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product named in vendor advisories: its vulnerabilities, their worst score and signs of exploitation."""
     advisories = read_table(spark, tables_dir, "advisories")
@@ -83,8 +106,8 @@ def product_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     scanned = affected.join(seen, "cve_id", "left_semi")
     sets = scanned.groupBy("product").agg(F.sha2(F.to_json(F.sort_array(F.collect_set("cve_id"))), 256).alias("cve_set"))
     members = scanned.join(sets, "product").select("cve_set", "cve_id").distinct()
-    per_set = members.join(scans.where(F.col("ip_norm").isNotNull()), "cve_id").select("cve_set", "ip_norm").distinct()
-    addresses = sets.join(per_set.groupBy("cve_set").agg(F.count(F.lit(1)).alias("n_scanner_ips")), "cve_set").drop("cve_set")
+    per_set = addresses_per_set(members, scans.where(F.col("ip_norm").isNotNull()))
+    addresses = sets.join(per_set, "cve_set").drop("cve_set")
     counts = named.groupBy("product").agg(F.countDistinct("advisory_id").alias("n_advisories"))
     zeros = ["n_cves", "n_unknown", "n_known_exploited", "n_scanned", "n_scanner_ips"]
     return counts.join(facts, "product", "left").join(addresses, "product", "left").fillna(0, zeros).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.operators.graph import chain_roots, connected_components
-from feedlake.plans import events, models, noise, stix, vulns
+from feedlake.plans import crossfeed, events, models, noise, stix, vulns
 
 from .test_functions import expected_string_array
 
@@ -297,3 +298,14 @@ def test_nearest_rank_quantiles_against_sorting(spark):
             n = len(vals)
             want[g] = (n, vals[math.ceil(0.5 * n) - 1], vals[math.ceil(0.9 * n) - 1], vals[-1])
     assert got == want
+
+
+def test_addresses_are_counted_once_per_set_of_common_and_rare_vulnerabilities(spark):
+    rng = random.Random(3)
+    sets = {f"s{i}": set(rng.sample("abcdefgh", rng.randint(1, 4))) for i in range(20)}
+    # a and b are scanned by nearly every address, the others by few.
+    scans = {(f"10.0.0.{i}", c) for i in range(60) for c in "abcdefgh" if rng.random() < (0.8 if c in "ab" else 0.05)}
+    members = spark.createDataFrame([(s, c) for s, held in sets.items() for c in held], "cve_set string, cve_id string")
+    found = crossfeed.addresses_per_set(members, spark.createDataFrame(list(scans), "ip_norm string, cve_id string"), common=20)
+    want = {s: len({ip for ip, c in scans if c in held}) for s, held in sets.items()}
+    assert dict(found.collect()) == {s: n for s, n in want.items() if n}

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from feedlake.streaming import sightings
 
 START = dt.datetime(2024, 11, 1, tzinfo=dt.timezone.utc)
@@ -54,3 +56,14 @@ def test_tables_and_restarted_streams_equal_brute_force(spark, tmp_path):
             spark.createDataFrame(half, schema).coalesce(1).write.parquet(str(tmp_path / side / f"r{release}"))
         sightings.run_alerts(pair(*streams), str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
     assert utc(sightings.stored_alerts(spark, str(tmp_path / "out")).collect()) == want
+
+
+def test_often_reported_and_often_seen_addresses_are_not_paired(spark):
+    """20,000 reports and 20,000 sightings of one made-up address would be 400 million pairs."""
+    at = (F.lit(START) + F.make_dt_interval(secs=F.col("id"))).alias("t")
+    reports = spark.range(20_000).select(F.col("id").cast("string").alias("event_id"), F.lit("10.0.0.1").alias("ip"), at.alias("reported_at"))
+    seen = spark.range(20_000).select(F.lit("10.0.0.1").alias("seen_ip"), at.alias("seen_at"))
+    matched = sightings.match_sightings(reports, seen)
+    assert matched.count() == 40_000
+    found = sightings.first_sightings(matched)
+    assert found.agg(F.count("event_id"), F.sum("n_rows"), F.count_if(F.col("first_sighting") == F.col("reported_at"))).first()[:] == (20_000, 200_010_000, 20_000)

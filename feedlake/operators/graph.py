@@ -1,9 +1,9 @@
 """Graph operators on edge DataFrames: connected components and parent chains.
 
-Both are iterative. Each round is a join plus an aggregation, and the state is
-checkpointed to the session's checkpoint folder every round, so lineage stays
-short and a lost executor costs one round. Rounds run until nothing changes;
-the driver only reads one count per round.
+Both are iterative. Each round is a few joins and aggregations, and the state is
+written to the session's checkpoint folder every round, so lineage stays
+short and a lost executor costs one round. Rounds run until nothing is left to do;
+the driver only learns whether that is so.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.session import checkpoint_dir
+from feedlake.session import checkpoint_dir, work_dir
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -20,34 +20,42 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (direction
     ignored; both ends must be nodes). Returns ``id, component``.
 
-    Each round takes, for every node, the smallest label among itself and its
-    neighbours, then jumps each label to its own label (pointer jumping), which
-    shortens long chains geometrically. Labels only decrease and never leave
-    a component, and the smallest node keeps its own id, so the fixed point
-    labels every node with its component's minimum.
+    Each round merges every node into the first of itself and its neighbours, in
+    an order that is new in each round, and keeps only the edges between merged
+    nodes. That leaves at most three quarters of the nodes on average, whatever
+    the graph's shape, so all rounds together cost a few times the first one.
+    The merges are then followed from the last round back to the first.
     """
-    checkpoint_dir(nodes.sparkSession)
-    ids = nodes.select("id").distinct()
-    # Both directions of every edge, plus a self-loop per node: the smallest label
-    # over a node's in-edges then includes its own, which the loop also carries along.
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .unionByName(ids.select(F.col("id").alias("src"), F.col("id").alias("dst")))
-        .distinct()
-        .checkpoint()
-    )
-    state = both.where("src = dst").select(F.col("src").alias("id"), F.col("src").alias("label"))
-    while True:
-        hooked = (
-            both.join(state.select(F.col("id").alias("dst"), "label"), "dst")
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.min("label").alias("near"), F.max(F.when(F.col("src") == F.col("dst"), F.col("label"))).alias("old"))
-        )
-        jumps = hooked.select(F.col("id").alias("near"), F.col("near").alias("further"))
-        state = hooked.join(jumps, "near", "left").select("id", F.least("near", "further").alias("label"), "old").checkpoint()
-        if state.where(F.col("label") != F.col("old")).isEmpty():
-            return state.select("id", F.col("label").alias("component"))
+    spark = nodes.sparkSession
+    folder = work_dir(spark, "components")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    ids = nodes.select("id").where(F.col("id").isNotNull()).distinct()
+    left, merges = stored(_undirected(edges), "edges-0"), []
+    while not left.isEmpty():
+        place = lambda c: F.struct(F.xxhash64(F.lit(len(merges)), c).alias("place"), F.col(c).alias("id"))
+        ends = left.select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e")).select("e.*")
+        first = ends.groupBy("src").agg(F.min(place("dst")).alias("near")).select(F.col("src").alias("id"), F.least("near", place("src"))["id"].alias("into"))
+        merges.append(stored(first, f"merges-{len(merges)}"))
+        for end in ("src", "dst"):
+            left = left.join(merges[-1].withColumnRenamed("id", end), end).drop(end).withColumnRenamed("into", end)
+        left = stored(_undirected(left), f"edges-{len(merges)}")
+    if not merges:
+        return ids.select("id", F.col("id").alias("component"))
+    merged = merges.pop()
+    while merges:
+        later = merged.select(F.col("id").alias("into"), F.col("into").alias("last"))
+        merged = stored(merges.pop().join(later, "into", "left").select("id", F.coalesce("last", "into").alias("into")), f"merged-{len(merges)}")
+    smallest = merged.groupBy("into").agg(F.min("id").alias("component"))
+    return ids.join(merged.join(smallest, "into").select("id", "component"), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Each pair of different linked nodes once."""
+    return edges.where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
 def with_component_size(labels: DataFrame) -> DataFrame:

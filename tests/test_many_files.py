@@ -8,7 +8,7 @@ import uuid
 
 import pytest
 
-from feedlake.sources.readers import read_json_multiline
+from feedlake.sources.readers import damaged_lines, read_files, read_json_multiline
 
 BUNDLE = {"type": "bundle", "id": "bundle--1", "objects": [{"id": "indicator--1", "confidence": 5}]}
 
@@ -39,6 +39,15 @@ def test_schema_of_many_documents_is_inferred_by_several_tasks(spark, documents)
     assert min(tasks_of_stages(spark, lambda: read_json_multiline(spark, documents))) > 1
 
 
+def test_files_are_looked_up_in_a_few_tasks_for_each_core(spark, documents):
+    most = 4 * spark.sparkContext.defaultParallelism
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    assert max(tasks_of_stages(spark, lambda: read_files(spark, documents, "stix", multiline=True))) <= most
+    assert max(tasks_of_stages(spark, lambda: damaged_lines(spark, documents))) <= most
+    assert spark.conf.get(setting) == before
+
+
 def test_schema_of_documents_is_that_of_sparks_own_inference(spark, tmp_path):
     """Compressed, empty, damaged and differently encoded documents, all made up for the test."""
     text = json.dumps({**BUNDLE, "name": "Zoë"}, ensure_ascii=False)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.names import byte_names, pair, sliding_minimum
-from feedlake.session import checkpoint_dir, read_table
+from feedlake.session import checkpoint_dir, read_table, shuffles_removed
 
 #: Bytes of text that are named at once, and rows that a task ranks at once.
 PIECE, BLOCK = 1 << 20, 1 << 19
@@ -288,15 +288,17 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             "shared", (F.first("span").over(whole) != F.last("span").over(whole)) | (F.max("kind").over(whole) == SHARED)
         )
     )
-    decided = (
-        ranked.where((F.col("kind") >= REPEAT) | F.col("late") | F.col("shared"))
-        .select(
-            "doc", "place",
-            F.when((F.col("kind") < REPEAT) & F.col("late"), F.col("extent") + length).otherwise(F.col("extent")).alias("extent"),
-            ((F.col("kind") == REPEAT) | ((F.col("kind") < REPEAT) & F.col("late"))).alias("repeat"),
+    # The rows of all anchors take more room than the text, and nothing reads them again.
+    with shuffles_removed(docs.sparkSession):
+        decided = (
+            ranked.where((F.col("kind") >= REPEAT) | F.col("late") | F.col("shared"))
+            .select(
+                "doc", "place",
+                F.when((F.col("kind") < REPEAT) & F.col("late"), F.col("extent") + length).otherwise(F.col("extent")).alias("extent"),
+                ((F.col("kind") == REPEAT) | ((F.col("kind") < REPEAT) & F.col("late"))).alias("repeat"),
+            )
+            .checkpoint()
         )
-        .checkpoint()
-    )
     ranges = F.collect_list(F.struct("place", "extent"))
     opened = decided.where("not repeat").groupBy("doc").agg(ranges.alias("runs"))
     strings = later(texts.join(opened, "doc").select("doc", "text", "runs").mapInArrow(_string_rows(length), _ROWS)).where(

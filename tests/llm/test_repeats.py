@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import time
+from pathlib import Path
 
 from feedlake.llm.repeats import without_repeats
 
@@ -82,3 +84,15 @@ def test_unlike_texts_without_ids_keep_every_byte(spark):
     assert len(got) == 3001 and all(r.doc_id is None for r in got)
     # Only the text that joins two others repeats anything, or they repeat it.
     assert sum(r.n_removed > 0 for r in got) in (1, 2)
+
+
+def test_no_shuffle_files_stay_from_ranking_the_anchors(spark):
+    folders = list(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs())
+    files = lambda: {path for folder in folders for path in Path(str(folder)).rglob("shuffle_*.data")}
+    before = files()
+    rows = [(i, f"{i % 7} of many words that come again " * 9) for i in range(50)]
+    without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    until = time.monotonic() + 5
+    while files() - before and time.monotonic() < until:  # they are removed in the background
+        time.sleep(0.1)
+    assert not files() - before
